@@ -63,13 +63,13 @@ def date_from_text(text) -> Column:
     return F.to_date(timestamp_from_text(text))
 
 
-def typed_from_text(text, type_name: str) -> Column:
+def typed_from_text(text, type_name: str, fill_zero: bool = True) -> Column:
     """Cast lake text to a catalog type by the loader's rules."""
     t = lake_type_name(type_name)
     if t in ("int", "bigint"):
-        return integer_from_text(text, t)
+        return integer_from_text(text, t, fill_zero=fill_zero)
     if t == "double":
-        return double_from_text(text)
+        return double_from_text(text, fill_zero=fill_zero)
     if t == "boolean":
         return boolean_from_text(text)
     if t == "timestamp":
