@@ -259,3 +259,21 @@ def conform_payee_confirmation(spark: SparkSession, base_dir: str) -> DataFrame:
                        _blank_null(_new_s("result")).alias("result"),
                        payee_updated_at(image_attribute("payload", "NewImage", "updatedAt"))
                        .alias("updated_at"))
+
+
+# Reference SQL (DuckDB, input tables as views) stating what each report
+# returns; the tests compare the reports with it.
+ROUTE_STREAM_RECORDS_SQL = """
+SELECT s.event_id, s.event_source_arn, s.sequence_number, s.route, r.target_table
+FROM (SELECT *, CASE WHEN contains(event_source_arn, '/')
+                     THEN split_part(event_source_arn, '/', 2) END AS route
+      FROM stream_records) s
+LEFT JOIN route_map r ON r.route = s.route"""
+
+REDELIVERY_REPORT_SQL = """
+SELECT event_id, count(*) AS deliveries,
+       count(DISTINCT row(event_source_arn, shard_id, sequence_number)) AS distinct_sequences,
+       count(*) - count(DISTINCT row(event_id, event_source_arn, shard_id, sequence_number,
+                                     partition_key, arrival_ts, data)) AS exact_copies,
+       min(arrival_ts) AS first_arrival, max(arrival_ts) AS last_arrival
+FROM stream_records GROUP BY event_id HAVING count(*) > 1"""

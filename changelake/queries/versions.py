@@ -77,3 +77,55 @@ def retain_newest_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     ranked = ov.retain_newest(manual, "cluster_id", "created_at", "snapshot_id", SNAPSHOTS_KEPT)
     return ranked.select("snapshot_id", "cluster_id", "created_at",
                          F.col("rank").cast("int"), "expire")
+
+
+# Reference SQL (DuckDB, input tables as views) stating what each report
+# returns; the tests compare the reports with it.
+SELECT_RESTORABLE_VERSIONS_SQL = """
+SELECT object_key, version_id, last_modified, size FROM object_versions
+WHERE bucket = 'lake-raw-zone-test' AND starts_with(object_key, 'raw/')
+  AND NOT is_delete_marker AND NOT is_latest
+  AND last_modified BETWEEN TIMESTAMPTZ '2024-03-01 00:00:00+00'
+                        AND TIMESTAMPTZ '2024-05-31 23:59:59+00'"""
+
+DERIVE_RESTORED_KEYS_SQL = """
+SELECT bucket, object_key, version_id,
+  CASE WHEN suffix(object_key, '.snappy.parquet')
+         THEN left(object_key, length(object_key) - 15) || '_restored_' || version_id
+              || '.snappy.parquet'
+       WHEN contains(object_key, '.')
+         THEN left(object_key, length(object_key)
+                   - length(regexp_extract(object_key, '\\.([^.]*)$', 1)) - 1)
+              || '_restored_' || version_id || '.'
+              || regexp_extract(object_key, '\\.([^.]*)$', 1)
+       ELSE object_key || '_restored_' || version_id END AS restored_key
+FROM object_versions WHERE NOT is_latest AND NOT is_delete_marker"""
+
+SELECT_EXPIRED_VERSIONS_SQL = """
+SELECT bucket, object_key, version_id, is_delete_marker, last_modified FROM object_versions
+WHERE last_modified < TIMESTAMPTZ '2024-07-01 00:00:00+00' AND NOT is_latest"""
+
+SELECT_DELETE_MARKERS_SQL = """
+WITH scoped AS (
+  SELECT * FROM object_versions
+  WHERE bucket = 'lake-raw-zone-test' AND starts_with(object_key, 'raw/')),
+k AS (SELECT object_key, count(*) FILTER (WHERE NOT is_delete_marker) AS n
+      FROM scoped GROUP BY 1)
+SELECT s.object_key, s.version_id, s.last_modified, k.n AS restorable_versions
+FROM scoped s JOIN k USING (object_key)
+WHERE s.is_delete_marker AND s.is_latest AND k.n > 0"""
+
+VERSION_INVENTORY_SUMMARY_SQL = """
+SELECT bucket, object_key,
+       count(*) FILTER (WHERE NOT is_delete_marker) AS versions,
+       count(*) FILTER (WHERE is_delete_marker) AS markers,
+       coalesce(sum(size) FILTER (WHERE NOT is_delete_marker), 0) AS total_bytes,
+       min(last_modified) AS first_modified, max(last_modified) AS last_modified,
+       bool_or(is_latest AND is_delete_marker) AS is_deleted
+FROM object_versions GROUP BY 1, 2"""
+
+RETAIN_NEWEST_SNAPSHOTS_SQL = """
+SELECT snapshot_id, cluster_id, created_at, CAST(rn AS INTEGER) AS rank, rn > 90 AS expire
+FROM (SELECT *, row_number() OVER (PARTITION BY cluster_id
+                                   ORDER BY created_at DESC, snapshot_id DESC) AS rn
+      FROM db_snapshots WHERE snapshot_type = 'manual') s"""
