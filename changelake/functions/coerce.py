@@ -33,7 +33,7 @@ def integer_from_text(text, type_name: str = "int", fill_zero: bool = True) -> C
     a value outside the type's range gives NULL."""
     num = ts.number_text(text)
     lo, hi = _INT_RANGE[type_name]
-    truncated = try_cast(num, "decimal(38,0)")
+    truncated = F.when(num >= 0, F.floor(num)).otherwise(F.ceil(num))
     in_range = F.when((truncated >= F.lit(lo)) & (truncated <= F.lit(hi)),
                       truncated.cast(type_name))
     if not fill_zero:
