@@ -36,22 +36,36 @@ def decoded_text(data) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def decode_columns(data) -> dict[str, Column]:
-    """Columns ``payload`` (VARIANT object) and ``reason`` for a payload column.
+def decode_struct(data) -> Column:
+    """``struct<payload VARIANT, reason STRING>`` of a payload column.
 
     ``reason`` is NULL for a usable record, else the first failing step:
     ``bad_base64`` (also for ''), ``bad_utf8`` or ``bad_json`` (unparsable,
-    or valid JSON that is not an object).
+    or valid JSON that is not an object).  Intermediate results are bound to
+    lambda variables so that each step runs once per record.
     """
-    b64 = base64_text(data)
-    raw = F.unbase64(b64).cast("string")
-    utf8_ok = F.is_valid_utf8(raw)
-    parsed = F.try_parse_json(F.when(utf8_ok, raw))
-    is_object = parsed.isNotNull() & raw.rlike(JSON_OBJECT_START)
-    reason = (F.when(b64.isNull(), F.lit(BAD_BASE64))
-              .when(~utf8_ok, F.lit(BAD_UTF8))
-              .when(~is_object, F.lit(BAD_JSON)))
-    return {"payload": F.when(is_object, parsed), "reason": reason}
+    def with_text(b64: Column) -> Column:
+        return F.transform(F.array(F.unbase64(b64).cast("string")), lambda raw: with_parsed(b64, raw))[0]
+
+    def with_parsed(b64: Column, raw: Column) -> Column:
+        utf8_ok = F.is_valid_utf8(raw)
+        parsed = F.try_parse_json(F.when(utf8_ok, raw))
+        return F.transform(F.array(parsed), lambda v: result(b64, raw, utf8_ok, v))[0]
+
+    def result(b64: Column, raw: Column, utf8_ok: Column, v: Column) -> Column:
+        is_object = v.isNotNull() & raw.rlike(JSON_OBJECT_START)
+        reason = (F.when(b64.isNull(), F.lit(BAD_BASE64))
+                  .when(~utf8_ok, F.lit(BAD_UTF8))
+                  .when(~is_object, F.lit(BAD_JSON)))
+        return F.struct(F.when(is_object, v).alias("payload"), reason.alias("reason"))
+
+    return F.transform(F.array(base64_text(data)), with_text)[0]
+
+
+def decode_columns(data) -> dict[str, Column]:
+    """Columns ``payload`` and ``reason`` (see :func:`decode_struct`)."""
+    d = decode_struct(data)
+    return {"payload": d["payload"], "reason": d["reason"]}
 
 
 def json_string(payload, path: str) -> Column:

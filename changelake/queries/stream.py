@@ -15,7 +15,8 @@ from changelake.operators.latest import latest_by_key, sequence_order
 from changelake.session import DEFAULT_AS_OF, lake_session, work_dir
 from changelake.sinks.lake import read_back, write_table
 from changelake.sources.stream import (attach_routes, decode_records, decoded, has_new_image,
-                                       image_attribute, route_key, tag_value, with_route)
+                                       image_attribute, route_key, spread, tag_value,
+                                       with_route)
 from changelake.sources.tables import read_table
 
 CUSTOMERS_ROUTE = "lake-cdc-customers"
@@ -24,7 +25,7 @@ PAYEE_CONFIRMATION_ROUTE = "lake-cdc-payee-confirmation"
 
 
 def _stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(lake_session(spark), base_dir, "stream_records")
+    return spread(read_table(lake_session(spark), base_dir, "stream_records"))
 
 
 def _new_s(attr: str):

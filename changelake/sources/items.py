@@ -18,9 +18,10 @@ ITEM_KEY_ATTRIBUTES = ("id", "userId", "customerId", "pk", "pair")
 def parse_items(df: DataFrame, item: str = "item") -> DataFrame:
     """Add ``doc`` (the item as VARIANT) and ``attrs`` (top-level attribute
     map, NULL when the item is not a JSON object)."""
-    doc = F.try_parse_json(F.col(item))
-    return df.withColumn("doc", doc).withColumn(
-        "attrs", F.try_variant_get("doc", "$", "map<string,variant>"))
+    parsed = F.transform(F.array(F.try_parse_json(F.col(item))), lambda d: F.struct(
+        d.alias("doc"), F.try_variant_get(d, "$", "map<string,variant>").alias("attrs")))[0]
+    # A one-row generator keeps later expressions from re-parsing the item.
+    return df.select("*", F.inline(F.array(parsed)))
 
 
 def attribute(name, attrs: str = "attrs") -> Column:

@@ -12,12 +12,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changelake.functions.codec import decode_columns
+from changelake.functions.codec import decode_struct
 
 STREAM_COLUMNS = ["event_id", "event_source_arn", "shard_id", "sequence_number",
                   "partition_key", "arrival_ts", "data"]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy decoding at least one task per core.
+
+    Large inputs already arrive in many splits and pass through unchanged;
+    only an input with fewer partitions than the session's parallelism
+    (for example one small file) is redistributed round-robin.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def route_of(arn) -> Column:
     """Second '/'-separated segment of a stream ARN, NULL if there is none."""
     a = F.col(arn) if isinstance(arn, str) else arn
@@ -30,8 +43,13 @@ def with_route(df: DataFrame, arn: str = "event_source_arn") -> DataFrame:
 
 
 def decode_records(df: DataFrame, data: str = "data") -> DataFrame:
-    """Add ``payload`` (VARIANT, NULL unless usable) and ``reason``."""
-    return df.withColumns(decode_columns(data))
+    """Add ``payload`` (VARIANT, NULL unless usable) and ``reason``.
+
+    The decoded struct comes out of a one-row generator: later filters and
+    projections refer to its output instead of inlining the decoding, so
+    each payload is decoded exactly once, after any redistribution.
+    """
+    return df.select("*", F.inline(F.array(decode_struct(data))))
 
 
 def decoded(df: DataFrame) -> DataFrame:
