@@ -55,20 +55,25 @@ def leaves(doc_col: str, exclude=(), max_depth: int = MAX_DEPTH,
     skip = _skip_clause(exclude)
     root_path = "CAST(NULL AS STRING)" if prefix is None else sql_string(prefix)
     # e: p = path, v = value, d = depth, c = 1 while it may be a container
+    # Each cast is bound to a lambda variable so it is evaluated once.
     step = f"""
     flatten(transform(acc, e ->
       CASE
         WHEN e.c = 0 THEN array(e)
-        WHEN try_cast(e.v AS {_MAP}) IS NOT NULL THEN
-          transform(
-            filter(map_entries(try_cast(e.v AS {_MAP})), kv -> {skip}),
-            kv -> named_struct('p', concat_ws('_', e.p, kv.key), 'v', kv.value,
-                               'd', e.d + 1, 'c', 1))
-        WHEN try_cast(e.v AS {_ARR}) IS NOT NULL THEN
-          transform(try_cast(e.v AS {_ARR}),
-            (x, i) -> named_struct('p', concat_ws('_', e.p, CAST(i AS STRING)),
-                                   'v', x, 'd', e.d + 1, 'c', 1))
-        ELSE array(named_struct('p', e.p, 'v', e.v, 'd', e.d, 'c', 0))
+        ELSE transform(array(try_cast(e.v AS {_MAP})), m ->
+          CASE
+            WHEN m IS NOT NULL THEN
+              transform(filter(map_entries(m), kv -> {skip}),
+                kv -> named_struct('p', concat_ws('_', e.p, kv.key), 'v', kv.value,
+                                   'd', e.d + 1, 'c', 1))
+            ELSE transform(array(try_cast(e.v AS {_ARR})), a ->
+              CASE
+                WHEN a IS NOT NULL THEN
+                  transform(a, (x, i) -> named_struct('p', concat_ws('_', e.p, CAST(i AS STRING)),
+                                                      'v', x, 'd', e.d + 1, 'c', 1))
+                ELSE array(named_struct('p', e.p, 'v', e.v, 'd', e.d, 'c', 0))
+              END)[0]
+          END)[0]
       END))
     """
     doc = f"`{doc_col}`"

@@ -18,6 +18,10 @@ def write_table(df: DataFrame, path: str, mode: str = "append",
     """
     if mode == "overwrite" and not partition_by:
         raise ValueError("whole-table overwrite is not allowed; partition the write")
+    if partition_by:
+        # Adaptive execution coalesces small partitions and splits skewed
+        # ones, so each partition folder gets few files of a sound size.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).option("compression", compression)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic")
