@@ -111,3 +111,11 @@ def retain_newest(snapshots: DataFrame, group: str, created: str, ident: str,
     w = Window.partitionBy(group).orderBy(F.col(created).desc(), F.col(ident).desc())
     ranked = snapshots.withColumn("rank", F.row_number().over(w))
     return ranked.withColumn("expire", F.col("rank") > keep)
+
+
+def build_version_inventory(versions: DataFrame, markers: DataFrame) -> DataFrame:
+    """One inventory of object versions and delete markers, flagged; markers
+    carry no size or storage class."""
+    v = versions.withColumn("is_delete_marker", F.lit(False))
+    m = markers.withColumn("is_delete_marker", F.lit(True))
+    return v.unionByName(m, allowMissingColumns=True)

@@ -109,3 +109,14 @@ def lake_schema(columns: list[str], types: dict[str, str]) -> list[tuple[str, st
 
 __all__ = ["DEEP_LIST_PATTERN", "batch_columns", "catalog_types", "column_names",
            "flatten_records", "land", "lake_schema", "typed_columns"]
+
+
+def normalize_blanks(df: DataFrame, mode: str = "to_null") -> DataFrame:
+    """Text columns: '' becomes NULL (``to_null``), or NULL becomes ''
+    (``to_empty``, the older loader's behaviour)."""
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    if mode == "to_null":
+        return df.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in text})
+    if mode == "to_empty":
+        return df.na.fill("", subset=text)
+    raise ValueError(f"unknown mode {mode!r}")

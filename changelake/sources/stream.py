@@ -99,3 +99,28 @@ def route_key(payload: Column | str, key_attribute, key_location) -> Column:
     from_image = tag_value(image_attribute(payload, "NewImage", key_attribute), "S")
     loc = F.col(key_location) if isinstance(key_location, str) else key_location
     return F.when(loc == "keys", from_keys).otherwise(from_image)
+
+
+#: Shape of a delivered batch file: ``{"Records": [...]}``.
+RECORDS_BATCH_SCHEMA = ("Records array<struct<eventID: string, eventSourceARN: string, "
+                        "kinesis: struct<data: string, sequenceNumber: string, "
+                        "partitionKey: string>>>")
+
+
+def records_from_batches(batches: DataFrame) -> DataFrame:
+    """One row per record of ``{"Records": [...]}`` batches, in the stream
+    record columns (``event_id, event_source_arn, sequence_number,
+    partition_key, data``)."""
+    rec = batches.select(F.inline("Records"))
+    return rec.select(F.col("eventID").alias("event_id"),
+                      F.col("eventSourceARN").alias("event_source_arn"),
+                      F.col("kinesis.sequenceNumber").alias("sequence_number"),
+                      F.col("kinesis.partitionKey").alias("partition_key"),
+                      F.col("kinesis.data").alias("data"))
+
+
+def read_change_records(spark, path: str, streaming: bool = False) -> DataFrame:
+    """Read JSON batch files of change records as one row per record, as a
+    batch or (``streaming=True``) as a stream."""
+    reader = spark.readStream if streaming else spark.read
+    return records_from_batches(reader.schema(RECORDS_BATCH_SCHEMA).json(path))

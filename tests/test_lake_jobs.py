@@ -124,3 +124,44 @@ def test_stream_restart_neither_loses_nor_repeats(spark):
     assert landed.count() == 2
     quarantine = read_landed(spark, lake, "_quarantine")
     assert sorted(r["reason"] for r in quarantine.collect()) == ["bad_base64", "unmapped_route"]
+
+
+def test_records_from_batches(spark):
+    # Made-up delivery batch for the test.
+    batch = {"Records": [{"eventID": "a", "eventSourceARN": "arn:x:table/r1/stream/1",
+                          "kinesis": {"data": "e30=", "sequenceNumber": "1"}},
+                         {"eventID": "b", "eventSourceARN": "arn:x:table/missing_table/stream/1",
+                          "kinesis": {"data": "e30=", "sequenceNumber": "2"}}]}
+    path = os.path.join(_fresh(), "batch.json")
+    with open(path, "w") as f:
+        f.write(json.dumps(batch))
+    from changelake.sources.stream import read_change_records
+    got = [(r["event_id"], r["data"]) for r in read_change_records(spark, path).collect()]
+    assert got == [("a", "e30="), ("b", "e30=")]
+
+
+def test_normalize_blanks_modes(spark):
+    df = spark.createDataFrame([("", None, 1)], "a string, b string, n int")
+    assert tuple(landing.normalize_blanks(df).first()) == (None, None, 1)
+    assert tuple(landing.normalize_blanks(df, "to_empty").first()) == ("", "", 1)
+
+
+def test_version_inventory_union(spark):
+    from changelake.operators.versions import build_version_inventory
+    v = spark.createDataFrame([("k", "1", 10)], "object_key string, version_id string, size long")
+    m = spark.createDataFrame([("k", "2")], "object_key string, version_id string")
+    rows = sorted(tuple(r) for r in build_version_inventory(v, m)
+                  .select("version_id", "size", "is_delete_marker").collect())
+    assert rows == [("1", 10, False), ("2", None, True)]
+
+
+def test_registered_table_gains_columns(spark):
+    from changelake.sinks.catalog import evolve_table_schema, register_lake_table
+    path = os.path.join(_fresh(), "t")
+    df = spark.createDataFrame([(1, "d1")], "a int, date string")
+    write_table(df, path, partition_by=["date"])
+    register_lake_table(spark, "evolve_test", path, df.schema, ["date"], {"a": "first"},
+                        replace=True)
+    newer = spark.createDataFrame([(2, "x", "d2")], "a int, b string, date string")
+    assert evolve_table_schema(spark, "evolve_test", newer) == ["b"]
+    assert "b" in spark.table("evolve_test").columns
