@@ -91,3 +91,76 @@ def test_current_customer_state(spark, folder):
 def test_redelivery_counts_repeats_once(spark, folder):
     df = stream.redelivery_report(spark, data_dir(folder))
     assert df.where("deliveries < 2 OR exact_copies >= deliveries").count() == 0
+
+
+def _routes(folder):
+    con = duckdb.connect()
+    rows = con.sql(f"SELECT route, target_table, key_attribute, key_location, version_attribute "
+                   f"FROM '{data_dir(folder)}/route_map.parquet'").fetchall()
+    return {r[0]: r[1:] for r in rows}
+
+
+def _version(typed):
+    n, s = bf.tag(typed, "N"), bf.tag(typed, "S")
+    if n is not None:
+        return bf.epoch(n)
+    if s is not None:
+        try:
+            v = dt.datetime.fromisoformat(s.replace("Z", "+00:00"))
+        except ValueError:
+            return None
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    return None
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_latest_by_key_all_routes(spark, folder):
+    routes = _routes(folder)
+    best = {}
+    for r in _records(folder):
+        obj, reason = bf.decode(r["data"])
+        route = bf.route_of(r["event_source_arn"])
+        if reason or route not in routes:
+            continue
+        target, key_attr, key_loc, version_attr = routes[route]
+        ddb = obj.get("dynamodb") or {}
+        img = ddb.get("NewImage")
+        section = (ddb.get("Keys") if key_loc == "keys" else img) or {}
+        key = bf.tag(section.get(key_attr), "S")
+        version = _version((img or {}).get(version_attr)) if version_attr and img else None
+        rank = (version or bf.RUN_TIME, r["arrival_ts"], len(r["sequence_number"]),
+                r["sequence_number"], r["shard_id"], r["event_id"])
+        row = (target, key, obj.get("eventName"), version, r["arrival_ts"], img is None)
+        k = (target, key)
+        if k not in best or rank > best[k][0]:
+            best[k] = (rank, row)
+    want = sorted((v[1] for v in best.values()), key=str)
+    got = sorted((tuple(r) for r in stream.latest_by_key_all_routes(spark, data_dir(folder))
+                  .collect()), key=str)
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_quarantine_and_null_columns(spark, folder):
+    routes = _routes(folder)
+    rejects, seen = Counter(), {}
+    for r in _records(folder):
+        obj, reason = bf.decode(r["data"])
+        route = bf.route_of(r["event_source_arn"])
+        if reason is None and route not in routes:
+            reason = "unmapped_route"
+        if reason:
+            rejects[(r["event_id"], reason)] += 1
+            continue
+        for name, (_, text) in bf.named_leaves(obj).items():
+            k = (routes[route][0], name)
+            seen[k] = seen.get(k, False) or text is not None
+    got = Counter((r["event_id"], r["reason"]) for r in
+                  stream.quarantine_bad_records(spark, data_dir(folder)).collect())
+    assert got == rejects
+    want_null = sorted(k for k, v in seen.items() if not v)
+    got_null = sorted(tuple(r) for r in stream.drop_all_null_columns(spark, data_dir(folder))
+                      .collect())
+    assert got_null == want_null
