@@ -78,7 +78,9 @@ def leaves(doc_col: str, exclude=(), max_depth: int = MAX_DEPTH,
     """
     doc = f"`{doc_col}`"
     init = f"array(named_struct('p', {root_path}, 'v', {doc}, 'd', 0, 'c', 1))"
-    expanded = f"aggregate(sequence(1, {max_depth + 1}), {init}, (acc, lvl) -> {step})"
+    # Levels after the last container leave the leaves as they are.
+    expanded = (f"aggregate(sequence(1, {max_depth + 1}), {init}, "
+                f"(acc, lvl) -> IF(exists(acc, e -> e.c = 1), {step}, acc))")
     sql = (f"CASE WHEN {doc} IS NULL THEN NULL ELSE "
            f"transform(array({expanded}), r -> CASE WHEN exists(r, e -> e.c = 1) "
            f"THEN raise_error('document nested deeper than {max_depth} levels') "

@@ -73,9 +73,63 @@ def leaves_as_struct(columns: list[str]) -> Column:
     return F.from_json(F.to_json(F.map_from_entries(entries)), schema)
 
 
+#: Text of an integer outside its type's range; it lands as NULL.
+OUT_OF_RANGE = "out of range"
+_TS_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_RANGES = {"int": (-2147483648, 2147483647),
+           "bigint": (-9223372036854775808, 9223372036854775807)}
+
+
+def canonical_text(value: Column, type_name: Column) -> Column:
+    """A leaf's text in the canonical form of its lake type.
+
+    Numbers: fraction truncated toward zero, NULL or unparsable text gives
+    '0', an integer out of range gives a marker that lands as NULL.
+    Booleans 'true'/'false'; timestamps and dates as ISO text in UTC; other
+    text unchanged.  One expression serves every column, so a table of
+    thousands of columns needs no per-column parsing code.
+    """
+    from changelake.functions.timestamps import number_text
+
+    def with_num(num: Column) -> Column:
+        trunc = F.when(num >= 0, F.floor(num)).otherwise(F.ceil(num))
+
+        def integer(t: str) -> Column:
+            lo, hi = _RANGES[t]
+            return (F.when(num.isNull(), F.lit("0"))
+                     .when((trunc >= F.lit(lo)) & (trunc <= F.lit(hi)), trunc.cast("string"))
+                     .otherwise(F.lit(OUT_OF_RANGE)))
+
+        double = F.when(num.isNull(), F.lit("0")).otherwise(
+            F.trim(value).try_cast("double").cast("string"))
+        return (F.when(type_name == "int", integer("int"))
+                 .when(type_name == "bigint", integer("bigint"))
+                 .when(type_name == "double", double)
+                 .when(type_name == "boolean",
+                       typed_from_text(value, "boolean").cast("string"))
+                 .when(type_name == "timestamp",
+                       F.date_format(typed_from_text(value, "timestamp"), _TS_TEXT))
+                 .when(type_name == "date", typed_from_text(value, "date").cast("string"))
+                 .otherwise(value))
+
+    numeric = type_name.isin("int", "bigint", "double")
+    return F.transform(F.array(F.when(numeric, number_text(value))), with_num)[0]
+
+
+def _final(c: str, t: str, row: str) -> Column:
+    v = F.col(row)[c]
+    if t in ("int", "bigint", "double"):
+        zero = F.lit(0).cast(t)
+        return F.when(v.isNull(), zero).otherwise(v.try_cast(t)).alias(c)
+    if t == "string":
+        return v.alias(c)
+    return v.cast(t).alias(c)
+
+
 def typed_columns(columns: list[str], types: dict[str, str], row: str = "__row",
                   fill_zero: bool = True) -> list[Column]:
-    """Each column typed by the catalog, text when not declared."""
+    """Each column typed by the catalog, text when not declared (per-column
+    parsing; for narrow projections)."""
     out = []
     for c in columns:
         t = lake_type_name(types.get(c))
@@ -86,16 +140,35 @@ def typed_columns(columns: list[str], types: dict[str, str], row: str = "__row",
 def land(flat: DataFrame, columns: list[str], types: dict[str, str],
          extracted: Column, keep: list[str] = (), fill_zero: bool = True) -> DataFrame:
     """Typed flat rows with ``timestamp_extracted`` and ``date`` ('yyyy-MM-dd'
-    text of the UTC extraction day, unless the catalog types it)."""
+    text of the UTC extraction day, unless the catalog types it).
+
+    Every leaf is first put in the canonical text of its column's type
+    (:func:`canonical_text`); the record then becomes one struct and each
+    column needs only a plain cast.  A numeric column the record lacks
+    reads as 0.
+    """
     data_cols = [c for c in columns if c not in METADATA_COLUMNS]
-    rows = flat.select(*keep, extracted.alias("timestamp_extracted"),
-                       leaves_as_struct(data_cols).alias("__row"))
+    lake_types = {c: lake_type_name(types.get(c)) for c in data_cols}
+    typed = {c: t for c, t in lake_types.items() if t != "string"}
+    type_map = (F.create_map(*[x for c, t in sorted(typed.items()) for x in (F.lit(c), F.lit(t))])
+                if typed else F.create_map().cast("map<string,string>"))
+    schema = StructType([StructField(c, StringType()) for c in data_cols])
+    entries = F.transform("leaves", lambda e: F.struct(
+        e["name"].alias("k"),
+        canonical_text(F.nullif(e["value"], F.lit("")),
+                       F.coalesce(F.element_at(type_map, e["name"]), F.lit("string")))
+        .alias("v")))
+    row = F.from_json(F.to_json(F.map_from_entries(entries)), schema)
+    rows = flat.select(*keep, extracted.alias("timestamp_extracted"), row.alias("__row"))
     date_type = lake_type_name(types.get("date", "string"))
     date = F.date_format("timestamp_extracted", "yyyy-MM-dd")
     if date_type != "string":
         date = typed_from_text(date, date_type)
-    return rows.select(*keep, *typed_columns(data_cols, types, fill_zero=fill_zero),
-                       "timestamp_extracted", date.alias("date"))
+    if not fill_zero:
+        cols = typed_columns(data_cols, types)
+    else:
+        cols = [_final(c, lake_types[c], "__row") for c in data_cols]
+    return rows.select(*keep, *cols, "timestamp_extracted", date.alias("date"))
 
 
 def lake_schema(columns: list[str], types: dict[str, str]) -> list[tuple[str, str]]:

@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+#: Tables wider than this are written with smaller row groups.
+WIDE_COLUMNS = 500
+WIDE_ROW_GROUP_BYTES = 16 * 1024 * 1024
+
+
 def write_table(df: DataFrame, path: str, mode: str = "append",
                 partition_by: Sequence[str] = (), compression: str = "snappy") -> None:
     """Write Parquet, optionally partitioned.
@@ -23,6 +28,10 @@ def write_table(df: DataFrame, path: str, mode: str = "append",
         # ones, so each partition folder gets few files of a sound size.
         df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).option("compression", compression)
+    if len(df.columns) > WIDE_COLUMNS:
+        # A Parquet writer buffers a whole row group across all columns;
+        # for very wide tables keep that buffer per task small.
+        writer = writer.option("parquet.block.size", WIDE_ROW_GROUP_BYTES)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
