@@ -54,25 +54,28 @@ def typed_backfill_rows(changes: DataFrame, columns: list[str], types: dict[str,
 
 
 def backfill_table(items: DataFrame, types: dict[str, str] | None, key_attribute: str | None,
-                   path: str, mode: str, as_of: str, audit: Observation | None = None,
+                   path: str, mode: str, as_of: str, audit: tuple[Observation, Observation] | None = None,
                    infer=None) -> DataFrame:
     """Write a backfill of ``items`` to the lake table at ``path``.
 
     ``mode`` is 'append', or 'overwrite' to replace only the partitions
-    present in the backfill; a whole-table overwrite is refused.  With an
-    ``audit`` observation, items read and rows written are recorded.  When
+    present in the backfill; a whole-table overwrite is refused.  With
+    ``audit`` (two observations) items read and rows written are counted
+    while the write runs, with no extra pass over the data.  When
     ``types`` is None the types come from ``infer(long_leaves)``.
     Returns the written rows (not re-read).
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"unsupported write mode {mode!r}")
     if audit is not None:
-        items = items.observe(audit, F.count(F.lit(1)).alias("items_read"))
+        items = items.observe(audit[0], F.count(F.lit(1)).alias("items_read"))
     changes = items_as_changes(items, key_attribute, as_of).persist()
     columns = landing.column_names(changes)
     if types is None:
         types = infer(changes)
     rows = typed_backfill_rows(changes, columns, types, key_attribute, as_of)
-    write_table(rows, path, mode=mode, partition_by=["date"])
+    written = rows if audit is None else rows.observe(
+        audit[1], F.count(F.lit(1)).alias("rows_written"))
+    write_table(written, path, mode=mode, partition_by=["date"])
     changes.unpersist()
     return rows

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from changelake.functions.names import normalize_name
 from changelake.operators.infer import infer_types_from_values
@@ -17,6 +19,8 @@ from changelake.sinks.catalog import register_lake_table
 from changelake.sinks.lake import read_back, write_table
 from changelake.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 CUSTOMERS_SOURCE = "customers"
 CUSTOMERS_TABLE = "raw_customers"
 BACKFILL_COLUMNS = ["dynamodb_keys_id_s", "dynamodb_new_image_id_s",
@@ -37,10 +41,10 @@ def backfill_customers_append(spark: SparkSession, base_dir: str) -> DataFrame:
     types = landing.catalog_types(specs, CUSTOMERS_TABLE)
     types["date"] = "date"
     path = work_dir(spark, "backfill_customers")
-    audit = Observation("backfill_customers")
+    audit = (Observation("items_read"), Observation("rows_written"))
     rows = bf.backfill_table(_customer_items(spark, base_dir), types, "id", path, "append",
                              DEFAULT_AS_OF, audit=audit)
-    audit.get  # items read, available once the write has run
+    log.info("backfill of %s: %s, %s", CUSTOMERS_TABLE, audit[0].get, audit[1].get)
     return read_back(spark, path, rows.schema).select(*BACKFILL_COLUMNS)
 
 
@@ -84,9 +88,9 @@ def backfill_auto_schema(spark: SparkSession, base_dir: str) -> DataFrame:
         path = work_dir(spark, name)
         rows = bf.backfill_table(items.where(F.col("table_name") == table), None,
                                  keys.get(table), path, "append", DEFAULT_AS_OF, infer=_infer)
-        register_lake_table(spark, name, path, rows.schema.__class__(
-            [f for f in rows.schema.fields if f.name != "date"] + [rows.schema["date"]]),
-            ["date"], {}, replace=True)
+        schema = StructType([f for f in rows.schema.fields if f.name != "date"]
+                            + [rows.schema["date"]])
+        register_lake_table(spark, name, path, schema, ["date"], {}, replace=True)
         written = spark.table(name)
         reports.append(written.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(table).alias("table_name"), F.lit(name).alias("lake_table"),
