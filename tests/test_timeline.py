@@ -69,3 +69,26 @@ def test_counts_and_deletions(changes):
     assert counts == {B: 3, R: 1, "ALL": 4}
     deleted = [r["entity_id"] for r in tl.deleted_entities(changes, AS_OF).collect()]
     assert deleted == ["u4"]
+
+
+def test_join_and_window_formulation_agrees(spark):
+    """The spine + left join + forward fill formulation of the bounded
+    timeline gives the same rows as the per-entity array formulation."""
+    from pyspark.sql import functions as F
+
+    from changelake.queries.customers import TIMELINE_START
+    from tests.conftest import data_dir
+    log = spark.read.parquet(f"{data_dir('sf0.01')}/customer_log.parquet")
+    changes = tl.changes_from_log(log)
+    run = "2025-01-01 00:00:00"
+    transitions = tl.dated_transitions(tl.filter_timeline_source(changes, TIMELINE_START, run))
+    bounds = transitions.groupBy("entity_id").agg(F.min("day").alias("first_day"),
+                                                  F.max("day").alias("last_day"))
+    # a winner whose raw status is NULL still marks its day: label it first
+    labelled = tl.attach_transitions(tl.entity_day_spine(bounds), transitions.withColumn(
+        "status", tl.status_label("status")))
+    filled = tl.forward_fill_status(labelled)
+    via_join = filled.select("entity_id", F.col("day").alias("status_date"), "status")
+    via_arrays = tl.status_timeline_bounded(changes, TIMELINE_START, run)
+    assert via_join.exceptAll(via_arrays).count() == 0
+    assert via_arrays.exceptAll(via_join).count() == 0
