@@ -25,8 +25,13 @@ def spread(df: DataFrame) -> DataFrame:
     only an input with fewer partitions than the session's parallelism
     (for example one small file) is redistributed round-robin.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as is.
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
 
