@@ -84,15 +84,20 @@ def repair_partitions(spark: SparkSession, table_path: str, catalog: StructType,
     groups = defaultdict(list)
     for path, physical in file_schemas(spark, files).collect():
         groups[physical].append(path)
-    parts = [conform(spark.read.option("basePath", root).parquet(*paths), catalog)
-             for paths in groups.values()]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
+    sources = [spark.read.option("basePath", root).parquet(*paths) for paths in groups.values()]
+    union = conform(sources[0], catalog)
+    for df in sources[1:]:
+        union = union.unionByName(conform(df, catalog))
     staging = work_dir(spark, "repair_staging")
     write_table(union, staging, mode="append", partition_by=[partition_col])
     staged = spark.read.schema(catalog).parquet(staging)
-    src_counts = {r[0]: r[1] for r in union.groupBy(partition_col).count().collect()}
+    # Row counts per partition need only the partition column of the files.
+    src_counts: dict = {}
+    part_type = catalog[partition_col].dataType
+    for df in sources:
+        counts = df.groupBy(df[partition_col].cast(part_type)).count().collect()
+        for value, n in counts:
+            src_counts[value] = src_counts.get(value, 0) + n
     stg_counts = {r[0]: r[1] for r in staged.groupBy(partition_col).count().collect()}
     if src_counts != stg_counts:
         raise RuntimeError("staged row counts differ from the source; nothing replaced")
