@@ -283,3 +283,75 @@ SELECT event_id, count(*) AS deliveries,
                                      partition_key, arrival_ts, data)) AS exact_copies,
        min(arrival_ts) AS first_arrival, max(arrival_ts) AS last_arrival
 FROM stream_records GROUP BY event_id HAVING count(*) > 1"""
+
+# Usable records: strict base64 (line breaks allowed), valid UTF-8, one JSON
+# object; with the route as the second '/' segment of the source ARN.
+_DECODED_RECORDS_SQL = r"""
+WITH b AS (
+  SELECT *, regexp_replace(data, '[\r\n]', '', 'g') AS b64,
+         CASE WHEN contains(event_source_arn, '/')
+              THEN split_part(event_source_arn, '/', 2) END AS route
+  FROM stream_records),
+t AS (
+  SELECT *, CASE WHEN length(b64) > 0 AND regexp_full_match(b64,
+                   '(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?')
+                 THEN TRY(decode(from_base64(b64))) END AS txt
+  FROM b),
+decoded AS (
+  SELECT *, CAST(txt AS JSON) AS doc FROM t
+  WHERE txt IS NOT NULL AND json_valid(txt) AND json_type(CAST(txt AS JSON)) = 'OBJECT')
+"""
+
+NORMALIZE_BLANK_STRINGS_SQL = _DECODED_RECORDS_SQL + """
+SELECT event_id, sequence_number,
+       nullif(json_extract_string(doc, '$.dynamodb.NewImage.status.S'), '') AS status,
+       nullif(json_extract_string(doc, '$.dynamodb.NewImage.type.S'), '') AS type,
+       nullif(json_extract_string(doc, '$.dynamodb.NewImage.address.M.line2.S'), '')
+         AS address_line2
+FROM decoded WHERE route = 'lake-cdc-customers'"""
+
+LATEST_BY_ARRIVAL_SQL = _DECODED_RECORDS_SQL + r""",
+r AS (
+  SELECT json_extract_string(doc, '$.dynamodb.Keys.userId.S') AS user_id,
+         json_extract_string(doc, '$.eventName') AS event_name,
+         json_extract_string(doc, '$.dynamodb.NewImage.monthlyIncome.N') AS income,
+         nullif(json_extract_string(doc, '$.dynamodb.NewImage.employmentStatus.S'), '')
+           AS employment_status,
+         arrival_ts,
+         coalesce(json_type(doc, '$.dynamodb.NewImage'), 'NULL') = 'NULL' AS is_tombstone,
+         row_number() OVER (PARTITION BY json_extract_string(doc, '$.dynamodb.Keys.userId.S')
+           ORDER BY arrival_ts DESC, length(sequence_number) DESC, sequence_number DESC,
+                    shard_id DESC, event_id DESC) AS rn
+  FROM decoded WHERE route = 'lake-cdc-customer-finances')
+SELECT user_id, event_name,
+       CASE WHEN regexp_full_match(income, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
+            THEN CAST(trim(income) AS DOUBLE) END AS monthly_income,
+       employment_status, arrival_ts, is_tombstone
+FROM r WHERE rn = 1"""
+
+CURRENT_CUSTOMER_STATE_SQL = _DECODED_RECORDS_SQL + r""",
+r AS (
+  SELECT *, json_extract_string(doc, '$.dynamodb.NewImage.updatedAt.N') AS v_text
+  FROM decoded WHERE route = 'lake-cdc-customers'),
+v AS (
+  SELECT *, CASE WHEN regexp_full_match(v_text, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
+                 THEN CAST(trim(v_text) AS DECIMAL(38, 9)) END AS v_num
+  FROM r),
+ranked AS (
+  SELECT *, CASE WHEN v_num IS NULL THEN NULL
+                 WHEN v_num > 1e12 THEN make_timestamp(CAST(trunc(v_num * 1000) AS BIGINT))
+                 ELSE make_timestamp(CAST(trunc(v_num * 1000000) AS BIGINT)) END AS version_ts
+  FROM v),
+best AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY json_extract_string(doc, '$.dynamodb.Keys.id.S')
+           ORDER BY coalesce(version_ts, TIMESTAMP '2025-01-01 00:00:00') DESC,
+                    arrival_ts DESC, length(sequence_number) DESC, sequence_number DESC,
+                    shard_id DESC, event_id DESC) AS rn
+  FROM ranked)
+SELECT json_extract_string(doc, '$.dynamodb.Keys.id.S') AS entity_id,
+       nullif(json_extract_string(doc, '$.dynamodb.NewImage.status.S'), '') AS status,
+       json_extract_string(doc, '$.eventName') AS event_name,
+       version_ts, arrival_ts,
+       coalesce(json_type(doc, '$.dynamodb.NewImage'), 'NULL') = 'NULL' AS is_tombstone
+FROM best WHERE rn = 1"""
