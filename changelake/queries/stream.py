@@ -355,3 +355,51 @@ SELECT json_extract_string(doc, '$.dynamodb.Keys.id.S') AS entity_id,
        version_ts, arrival_ts,
        coalesce(json_type(doc, '$.dynamodb.NewImage'), 'NULL') = 'NULL' AS is_tombstone
 FROM best WHERE rn = 1"""
+
+# Every record with its decoding outcome (``reason`` NULL when usable).
+_DECODE_OUTCOME_SQL = r"""
+WITH b AS (
+  SELECT *, regexp_replace(data, '[\r\n]', '', 'g') AS b64,
+         CASE WHEN contains(event_source_arn, '/')
+              THEN split_part(event_source_arn, '/', 2) END AS route
+  FROM stream_records),
+c AS (
+  SELECT *, length(b64) > 0 AND regexp_full_match(b64,
+              '(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?') AS b64_ok
+  FROM b),
+t AS (
+  SELECT *, CASE WHEN b64_ok THEN TRY(decode(from_base64(b64))) END AS txt FROM c),
+o AS (
+  SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt)
+                 THEN json_type(CAST(txt AS JSON)) = 'OBJECT' ELSE false END AS is_object
+  FROM t),
+outcome AS (
+  SELECT *, CASE WHEN NOT b64_ok THEN 'bad_base64' WHEN txt IS NULL THEN 'bad_utf8'
+                 WHEN NOT is_object THEN 'bad_json' END AS reason,
+         CASE WHEN is_object THEN CAST(txt AS JSON) END AS doc
+  FROM o)
+"""
+
+DECODE_CHANGE_PAYLOADS_SQL = _DECODE_OUTCOME_SQL + """
+SELECT event_id, sequence_number, reason,
+       json_extract_string(doc, '$.eventID') AS payload_event_id,
+       json_extract_string(doc, '$.eventName') AS event_name,
+       json_extract_string(doc, '$.tableName') AS table_name,
+       make_timestamp(CAST(TRY_CAST(json_extract_string(doc,
+         '$.dynamodb.ApproximateCreationDateTime') AS DECIMAL(38, 9)) * 1000 AS BIGINT))
+         AS approx_created
+FROM outcome"""
+
+LATE_ARRIVAL_REPORT_SQL = _DECODE_OUTCOME_SQL + """,
+r AS (
+  SELECT route, arrival_ts,
+         make_timestamp(CAST(TRY_CAST(json_extract_string(doc,
+           '$.dynamodb.ApproximateCreationDateTime') AS DECIMAL(38, 9)) * 1000 AS BIGINT))
+           AS created
+  FROM outcome WHERE reason IS NULL)
+SELECT route, CAST(created AS DATE) AS created_day, count(*) AS records,
+       count(*) FILTER (WHERE CAST(arrival_ts AS DATE) > CAST(created AS DATE)) AS late_records,
+       greatest(max((epoch_us(arrival_ts) - epoch_us(created)) / 3.6e9), 0.0)
+         AS max_delay_hours
+FROM r WHERE created IS NOT NULL
+GROUP BY 1, 2"""
