@@ -403,3 +403,44 @@ SELECT route, CAST(created AS DATE) AS created_day, count(*) AS records,
          AS max_delay_hours
 FROM r WHERE created IS NOT NULL
 GROUP BY 1, 2"""
+
+QUARANTINE_BAD_RECORDS_SQL = _DECODE_OUTCOME_SQL + """
+SELECT o.event_id, o.event_source_arn, o.sequence_number, o.arrival_ts, o.data,
+       coalesce(o.reason, CASE WHEN m.route IS NULL THEN 'unmapped_route' END) AS reason
+FROM outcome o LEFT JOIN route_map m ON m.route = o.route
+WHERE o.reason IS NOT NULL OR m.route IS NULL"""
+
+LATEST_BY_KEY_ALL_ROUTES_SQL = _DECODE_OUTCOME_SQL + r""",
+r AS (
+  SELECT m.target_table,
+         CASE WHEN m.key_location = 'keys'
+              THEN json_extract_string(o.doc, '$.dynamodb.Keys."' || m.key_attribute || '".S')
+              ELSE json_extract_string(o.doc, '$.dynamodb.NewImage."' || m.key_attribute || '".S')
+         END AS item_key,
+         json_extract_string(o.doc, '$.eventName') AS event_name,
+         json_extract_string(o.doc, '$.dynamodb.NewImage."' || m.version_attribute || '".N') AS n,
+         json_extract_string(o.doc, '$.dynamodb.NewImage."' || m.version_attribute || '".S') AS s,
+         o.arrival_ts, o.sequence_number, o.shard_id, o.event_id,
+         coalesce(json_type(o.doc, '$.dynamodb.NewImage'), 'NULL') = 'NULL' AS is_tombstone
+  FROM outcome o JOIN route_map m ON m.route = o.route
+  WHERE o.reason IS NULL),
+v AS (
+  SELECT *, CASE WHEN regexp_full_match(n, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
+                 THEN CAST(trim(n) AS DECIMAL(38, 9)) END AS n_num
+  FROM r),
+w AS (
+  SELECT *, coalesce(
+           CASE WHEN n_num IS NULL THEN NULL
+                WHEN n_num > 1e12 THEN make_timestamp(CAST(trunc(n_num * 1000) AS BIGINT))
+                ELSE make_timestamp(CAST(trunc(n_num * 1000000) AS BIGINT)) END,
+           CASE WHEN regexp_full_match(s, '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}([.,]\d{1,9})?)?([Zz]|[+-]\d{2}(:?\d{2})?)?)?')
+                THEN CAST(TRY_CAST(s AS TIMESTAMPTZ) AS TIMESTAMP) END) AS version
+  FROM v),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY target_table, item_key
+           ORDER BY coalesce(version, TIMESTAMP '2025-01-01 00:00:00') DESC, arrival_ts DESC,
+                    length(sequence_number) DESC, sequence_number DESC, shard_id DESC,
+                    event_id DESC) AS rn
+  FROM w)
+SELECT target_table, item_key, event_name, version, arrival_ts, is_tombstone
+FROM best WHERE rn = 1"""
