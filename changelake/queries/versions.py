@@ -129,3 +129,43 @@ SELECT snapshot_id, cluster_id, created_at, CAST(rn AS INTEGER) AS rank, rn > 90
 FROM (SELECT *, row_number() OVER (PARTITION BY cluster_id
                                    ORDER BY created_at DESC, snapshot_id DESC) AS rn
       FROM db_snapshots WHERE snapshot_type = 'manual') s"""
+
+
+def _console_sql(col: str) -> str:
+    """DuckDB: console time text with a UTC offset, as a UTC timestamp."""
+    return (f"CASE WHEN regexp_full_match({col}, "
+            r"'[A-Za-z]+ \d{1,2}, \d{4}, \d{2}:\d{2}:\d{2} \(UTC[+-]\d{2}:\d{2}\)') "
+            f"THEN TRY_STRPTIME(regexp_extract({col}, '^(.*) \\(UTC', 1), '%B %d, %Y, %H:%M:%S') "
+            f"- (CASE WHEN regexp_extract({col}, 'UTC([+-])', 1) = '-' THEN -1 ELSE 1 END) "
+            f"* (CAST(regexp_extract({col}, 'UTC[+-](\\d{{2}})', 1) AS INTEGER) * INTERVAL 1 HOUR "
+            f"+ CAST(regexp_extract({col}, 'UTC[+-]\\d{{2}}:(\\d{{2}})', 1) AS INTEGER) "
+            f"* INTERVAL 1 MINUTE) END")
+
+
+PARSE_CONSOLE_TIMESTAMPS_SQL = f"""
+SELECT request_id, {_console_sql('window_start')} AS start_utc,
+       {_console_sql('window_end')} AS end_utc
+FROM restore_requests"""
+
+_RESTORED_KEY_SQL = """
+  CASE WHEN suffix(v.object_key, '.snappy.parquet')
+         THEN left(v.object_key, length(v.object_key) - 15) || '_restored_' || v.version_id
+              || '.snappy.parquet'
+       WHEN contains(v.object_key, '.')
+         THEN left(v.object_key, length(v.object_key)
+                   - length(regexp_extract(v.object_key, '\\.([^.]*)$', 1)) - 1)
+              || '_restored_' || v.version_id || '.'
+              || regexp_extract(v.object_key, '\\.([^.]*)$', 1)
+       ELSE v.object_key || '_restored_' || v.version_id END"""
+
+RESTORE_OBJECT_VERSIONS_SQL = f"""
+WITH r AS (
+  SELECT request_id, bucket, regexp_replace(prefix, '/+$', '') || '/' AS folder,
+         {_console_sql('window_start')} AS start_utc, {_console_sql('window_end')} AS end_utc
+  FROM restore_requests)
+SELECT r.request_id, v.bucket, v.object_key, v.version_id, v.last_modified, v.size,
+       {_RESTORED_KEY_SQL} AS restored_key
+FROM r JOIN object_versions v
+  ON v.bucket = r.bucket AND starts_with(v.object_key, r.folder)
+ AND NOT v.is_delete_marker AND NOT v.is_latest
+ AND v.last_modified BETWEEN r.start_utc AND r.end_utc"""
