@@ -96,3 +96,39 @@ def backfill_auto_schema(spark: SparkSession, base_dir: str) -> DataFrame:
             F.lit(table).alias("table_name"), F.lit(name).alias("lake_table"),
             F.lit(len(written.columns)).alias("columns"), "rows"))
     return reduce(DataFrame.unionByName, reports)
+
+
+# Reference SQL (DuckDB, input tables as views) for the customer backfill.
+def _epoch_or_iso_sql(text: str) -> str:
+    num = (f"CASE WHEN regexp_full_match({text}, "
+           r"'\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') "
+           f"THEN CAST(trim({text}) AS DECIMAL(38, 9)) END")
+    return (f"coalesce(CASE WHEN {num} > 1e12 "
+            f"THEN make_timestamp(CAST(trunc({num} * 1000) AS BIGINT)) "
+            f"ELSE make_timestamp(CAST(trunc({num} * 1000000) AS BIGINT)) END, "
+            f"CASE WHEN regexp_full_match({text}, "
+            r"'\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}([.,]\d{1,9})?)?([Zz]|[+-]\d{2}(:?\d{2})?)?)?') "
+            f"THEN CAST(TRY_CAST({text} AS TIMESTAMPTZ) AS TIMESTAMP) END)")
+
+
+BACKFILL_CUSTOMERS_APPEND_SQL = f"""
+WITH i AS (
+  SELECT CASE WHEN json_valid(item) AND json_type(CAST(item AS JSON)) = 'OBJECT'
+              THEN CAST(item AS JSON) END AS doc
+  FROM source_items WHERE table_name = 'customers'),
+t AS (
+  SELECT doc, json_extract_string(doc, '$.createdAt.N') AS c_n,
+         json_extract_string(doc, '$.updatedAt.N') AS u_n FROM i)
+SELECT json_extract_string(doc, '$.id.S') AS dynamodb_keys_id_s,
+       nullif(json_extract_string(doc, '$.id.S'), '') AS dynamodb_new_image_id_s,
+       nullif(json_extract_string(doc, '$.status.S'), '') AS dynamodb_new_image_status_s,
+       nullif(json_extract_string(doc, '$.type.S'), '') AS dynamodb_new_image_type_s,
+       {_epoch_or_iso_sql("nullif(c_n, '')")} AS dynamodb_new_image_created_at_n,
+       {_epoch_or_iso_sql("nullif(u_n, '')")} AS dynamodb_new_image_updated_at_n,
+       'aws:backfill' AS event_source,
+       coalesce(CAST(CASE WHEN regexp_full_match(u_n,
+                  '\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?\\s*')
+                THEN make_timestamp(CAST(trunc(CAST(trim(u_n) AS DECIMAL(38, 9)) * 1000)
+                                         AS BIGINT)) END AS DATE),
+                DATE '2025-01-01') AS date
+FROM t"""
