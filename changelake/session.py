@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Run time used by the reports when no other is given: every clock read in
 #: the library is an explicit ``as_of`` argument so results are repeatable.
@@ -30,21 +30,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting must point at shared storage.  Only a local
-    session without it gets a fresh folder of its own.
+    session without it gets a fresh folder of its own, kept for the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+    context = spark.sparkContext
+    if not root and not context.getCheckpointDir():
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder for lake writes")
-        root = tempfile.mkdtemp(prefix="changelake-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="changelake-"))
+    elif not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return (root or context.getCheckpointDir()).rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, so that
+    later steps neither recompute it nor depend on the executors that made it."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

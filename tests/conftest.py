@@ -7,7 +7,6 @@ nulls and repeated keys) comes from the TEST_DATA_DIR environment variable.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -27,8 +26,6 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8"))
     s = builder.getOrCreate()
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="changelake-test-"))
     lake_session(s)
     yield s
 
