@@ -9,6 +9,7 @@ outside it are final.  Decoding joins the bytes of halves up the same tree.
 from __future__ import annotations
 
 import base64
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 #: The split pattern of the byte-level vocabularies: each match is encoded by itself.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Longest text, in characters, that is encoded in one piece.
 LEAF_CHARS = 16_384
 
@@ -81,12 +83,13 @@ def _codec(ranks: bytes) -> ByteBpe:
 class BpeColumns:
     """Column functions over one rank file.
 
-    The file is read once where the job is planned and sent to the executors,
-    which need no copy of it; a vocabulary is a few megabytes at most.
+    The file, by default ``RANK_FILE`` in the folder that the environment
+    variable ``TOKENIZER_DIR`` names, is read once where the job is planned and
+    sent to the executors; a vocabulary is a few megabytes at most.
     """
 
-    def __init__(self, spark: SparkSession, rank_file: str):
-        with open(rank_file, "rb") as file:
+    def __init__(self, spark: SparkSession, rank_file: str | None = None):
+        with open(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as file:
             self._ranks = spark.sparkContext.broadcast(file.read())
 
     def encode(self, text: str | Column) -> Column:

@@ -67,18 +67,14 @@ def _repeated_window_words(size: int = 3) -> Column:
     return F.when(F.size(F.array_distinct("_windows")) == n, 0).otherwise(covered)
 
 
-def measure(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add the measurements that the rules read, all computed inside Spark.
-
-    ``n_words``, ``word_chars`` (code points in words), ``n_symbols``
-    (characters of ``#*$%&|<>``), ``n_lines`` (lines with a word),
-    ``n_dup_lines`` (of those, equal to an earlier one) and
-    ``n_repeat_words`` (words in repeated three-word windows).  A NULL text
-    counts as empty: every measurement is 0.
-    """
-    body = F.coalesce(text, F.lit(""))
+_MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
+
+
+def _measured(docs: DataFrame) -> DataFrame:
+    """Add the measurements to rows that have a column ``text``."""
+    body = F.coalesce("text", F.lit(""))
     in_parts = docs.withColumns({
-        "_words": words(text),
+        "_words": words("text"),
         "_lines": F.filter(F.split(body, "\n", -1), lambda line: line.rlike(WORD)),
         "n_symbols": F.length(F.regexp_replace(body, r"[^#*$%&|<>]+", "")).cast("long"),
     })
@@ -91,15 +87,40 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_lines": F.size("_lines").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
     }).drop("_words", "_lines")
-    return (in_windows.withColumn("n_repeat_words", _repeated_window_words().cast("long"))
-            .drop("_windows"))
+    measured = F.struct(*_MEASURES[:-1], _repeated_window_words().cast("long").alias(_MEASURES[-1]))
+    # Filters stop at a generator: pushed further down, they would repeat the
+    # window search for every use of a measurement.
+    return (in_windows.select(*docs.columns, F.explode(F.array(measured)).alias("measured"))
+            .select(*docs.columns, "measured.*"))
+
+
+def _with_failures(measured: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    return measured.withColumn("failures", sum(
+        (F.when(F.expr(rule.fails), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
+         for i, rule in enumerate(rules)), F.lit(0).cast("long")))
+
+
+def rule_ledger(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Measure every document and evaluate every rule once.
+
+    Returns one row per row of ``docs``: ``doc_id``, ``n_words``,
+    ``word_chars`` (code points in words), ``n_symbols`` (characters of
+    ``#*$%&|<>``), ``n_lines`` (lines with a word), ``n_dup_lines`` (of those,
+    equal to an earlier one), ``n_repeat_words`` (words in repeated three-word
+    windows) and ``failures``, one bit per rule.  A NULL text counts as
+    empty: every measurement is 0.
+    """
+    return _with_failures(_measured(docs.select(
+        F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))), rules).drop("text")
 
 
-def rule_ledger(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The measurements of every document and ``failures``, one bit per rule."""
-    bits = sum((F.when(F.expr(rule.fails), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
-                for i, rule in enumerate(rules)), F.lit(0).cast("long"))
-    return measure(docs, text).withColumn("failures", bits)
+def kept_documents(docs: DataFrame, policy: Sequence[str], text: str = "text",
+                   rules: Sequence[Rule] = RULES) -> DataFrame:
+    """The documents, with their own columns only, that fail no rule of a policy."""
+    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
+    return (_with_failures(_measured(rows), rules).where(~fails_policy(policy, rules))
+            .select("row.*"))
 
 
 def fails_policy(names: Sequence[str], rules: Sequence[Rule] = RULES) -> Column:

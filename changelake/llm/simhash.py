@@ -139,3 +139,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     return (marked.join(grouped, "fingerprint", "left")
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                     F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2,
+                            doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Keep one document of each group: the one with the smallest ``doc_id``.
+
+    Of rows that repeat a ``doc_id`` one stays.  A row without a ``doc_id``
+    cannot be told from others and always stays.
+    """
+    groups = checkpointed(near_duplicate_groups(docs, shingle_words, max_distance, doc_id, text))
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(doc_id)).distinct()
+    kept = docs.join(copies, doc_id, "left_anti")
+    repeated = (groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias(doc_id))
+                .agg(F.count("*").alias("rows")).where("rows > 1").select(doc_id))
+    if repeated.isEmpty():
+        return kept.select(docs.columns)
+    once = kept.join(repeated, doc_id, "left_semi").dropDuplicates([doc_id])
+    return kept.join(repeated, doc_id, "left_anti").unionByName(once).select(docs.columns)
