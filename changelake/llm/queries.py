@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.llm import mixing, quality, simhash, toxicity
+from changelake.llm import embeddings, licenses, mixing, quality, sharding, simhash, toxicity
 from changelake.llm.byte_bpe import BpeColumns
 from changelake.sources.tables import read_table
 
@@ -52,3 +52,21 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that each document gives to the mix of sources at target weights."""
     mixed = mixing.mix_sources(read_table(spark, base_dir, "documents"))
     return mixed.withColumn("taken", F.col("copies") * F.col("size"))
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The shard and slot of every document, each shard with the mixture of all."""
+    dealt = sharding.interleaved_shards(read_table(spark, base_dir, "documents"))
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence notices found in the documents."""
+    return licenses.find_licenses(read_table(spark, base_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and groups of near-duplicate vectors; the first of each group is kept."""
+    groups = embeddings.near_duplicate_vectors(read_table(spark, base_dir, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
