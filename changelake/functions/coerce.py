@@ -38,13 +38,13 @@ def integer_from_text(text, type_name: str = "int", fill_zero: bool = True) -> C
                       truncated.cast(type_name))
     if not fill_zero:
         return in_range
-    return F.when(num.isNull(), F.lit(0).cast(type_name)).otherwise(in_range)
+    # A number too large for an exact decimal is out of range, not missing.
+    return F.when(num.isNotNull() | ts.is_number(text), in_range).otherwise(F.lit(0).cast(type_name))
 
 
 def double_from_text(text, fill_zero: bool = True) -> Column:
-    num = ts.number_text(text)
     val = try_cast(F.trim(F.col(text) if isinstance(text, str) else text), "double")
-    val = F.when(num.isNotNull(), val)
+    val = F.when(ts.is_number(text), val)
     return F.coalesce(val, F.lit(0.0)) if fill_zero else val
 
 

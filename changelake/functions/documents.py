@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from changelake.functions.names import normalize_name_col
 
-#: Deepest nesting expanded; a document still holding containers below it
-#: fails the job instead of silently losing values.
-MAX_DEPTH = 16
+#: Levels expanded for every document.  One that still holds containers is
+#: expanded further, as deep as the brackets in its own text allow.
+USUAL_DEPTH = 16
 
 _MAP = "map<string,variant>"
 _ARR = "array<variant>"
@@ -44,8 +44,7 @@ def _skip_clause(exclude) -> str:
     return "NOT (" + " OR ".join(parts) + ")"
 
 
-def leaves(doc_col: str, exclude=(), max_depth: int = MAX_DEPTH,
-           prefix: str | None = None) -> Column:
+def leaves(doc_col: str, exclude=(), prefix: str | None = None) -> Column:
     """``array<struct<path string, value variant>>`` of a document's leaves.
 
     ``doc_col`` names a VARIANT column.  ``exclude`` lists raw key paths from
@@ -79,12 +78,12 @@ def leaves(doc_col: str, exclude=(), max_depth: int = MAX_DEPTH,
     doc = f"`{doc_col}`"
     init = f"array(named_struct('p', {root_path}, 'v', {doc}, 'd', 0, 'c', 1))"
     # Levels after the last container leave the leaves as they are.
-    expanded = (f"aggregate(sequence(1, {max_depth + 1}), {init}, "
-                f"(acc, lvl) -> IF(exists(acc, e -> e.c = 1), {step}, acc))")
-    sql = (f"CASE WHEN {doc} IS NULL THEN NULL ELSE "
-           f"transform(array({expanded}), r -> CASE WHEN exists(r, e -> e.c = 1) "
-           f"THEN raise_error('document nested deeper than {max_depth} levels') "
-           f"ELSE transform(r, e -> named_struct('path', e.p, 'value', e.v)) END)[0] END")
+    levels = lambda count, start: (f"aggregate(sequence(0, {count}), {start}, "
+                                   f"(acc, lvl) -> IF(exists(acc, e -> e.c = 1), {step}, acc))")
+    brackets = f"length(regexp_replace(to_json({doc}), '[^\\\\[{{]', ''))"
+    sql = (f"CASE WHEN {doc} IS NULL THEN NULL ELSE transform(transform(array({levels(USUAL_DEPTH, init)}), "
+           f"r -> IF(exists(r, e -> e.c = 1), {levels(brackets, 'r')}, r)), "
+           f"r -> transform(r, e -> named_struct('path', e.p, 'value', e.v)))[0] END")
     return F.expr(sql)
 
 

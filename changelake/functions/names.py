@@ -8,33 +8,27 @@ non-overlapping '__' once by '_' from the left, then delete '-'.
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LOWER = "abcdefghijklmnopqrstuvwxyz"
 CAPITAL_RUN = r"(?<!^)([A-Z]+)"
 
-_CAPITAL_RUN_RE = re.compile(r"(?!^)([A-Z]+)")
-
-
-def normalize_name(raw: str) -> str:
-    """Python form of the rule, for names that are already on the driver."""
-    snake = _CAPITAL_RUN_RE.sub(r"_\1", raw)
-    lowered = snake.translate(str.maketrans(UPPER, LOWER))
-    return lowered.replace("__", "_").replace("-", "")
-
 
 def normalize_name_col(raw) -> Column:
-    """Column form of :func:`normalize_name`."""
+    """The lake column name of a raw path, by the rule of this module."""
     c = F.col(raw) if isinstance(raw, str) else raw
     snake = F.regexp_replace(c, CAPITAL_RUN, "_$1")
     lowered = F.translate(snake, UPPER, LOWER)
     return F.replace(F.replace(lowered, F.lit("__"), F.lit("_")), F.lit("-"), F.lit(""))
 
 
+def lake_name(spark: SparkSession, raw: str) -> str:
+    """The lake name of one configured attribute or table."""
+    return spark.range(1).select(normalize_name_col(F.lit(raw))).first()[0]
+
+
 #: Names containing '_', three or more digits, '_' are list positions from
 #: 100 up in flattened documents; the lake drops them.
 DEEP_LIST_PATTERN = r"_\d{3,}_"

@@ -50,6 +50,11 @@ def number_text(text) -> Column:
     return F.when(t.rlike(NUMBER_PATTERN), try_cast(F.trim(t), "decimal(38,9)"))
 
 
+def is_number(text) -> Column:
+    """Whether a text is a plain number, of whatever size."""
+    return _c(text).rlike(NUMBER_PATTERN)
+
+
 def _micros_to_ts(micros: Column) -> Column:
     bounded = F.when((micros >= F.lit(_MIN_MICROS)) & (micros <= F.lit(_MAX_MICROS)), micros)
     return F.timestamp_micros(bounded.cast("bigint"))

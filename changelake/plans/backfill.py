@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from changelake.functions.names import normalize_name
+from changelake.functions.names import lake_name
 from changelake.functions.timestamps import epoch_millis_text_to_ts
 from changelake.plans import landing
 from changelake.sinks.lake import write_table
@@ -43,7 +43,7 @@ def items_as_changes(items: DataFrame, key_attribute: str | None, as_of: str) ->
 def typed_backfill_rows(changes: DataFrame, columns: list[str], types: dict[str, str],
                         key_attribute: str | None, as_of: str) -> DataFrame:
     """Typed lake rows of the backfill (catalog or inferred ``types``)."""
-    key_col = f"dynamodb_keys_{normalize_name(key_attribute)}_s" if key_attribute else None
+    key_col = f"dynamodb_keys_{lake_name(changes.sparkSession, key_attribute)}_s" if key_attribute else None
     keep = ["__key", "__date"]
     rows = landing.land(changes, [c for c in columns if c != key_col], types,
                         F.lit(as_of).cast("timestamp"), keep=keep)

@@ -89,19 +89,18 @@ def canonical_text(value: Column, type_name: Column) -> Column:
     text unchanged.  One expression serves every column, so a table of
     thousands of columns needs no per-column parsing code.
     """
-    from changelake.functions.timestamps import number_text
+    from changelake.functions.timestamps import is_number, number_text
 
     def with_num(num: Column) -> Column:
         trunc = F.when(num >= 0, F.floor(num)).otherwise(F.ceil(num))
 
         def integer(t: str) -> Column:
             lo, hi = _RANGES[t]
-            return (F.when(num.isNull(), F.lit("0"))
+            return (F.when(num.isNull() & ~F.coalesce(is_number(value), F.lit(False)), F.lit("0"))
                      .when((trunc >= F.lit(lo)) & (trunc <= F.lit(hi)), trunc.cast("string"))
                      .otherwise(F.lit(OUT_OF_RANGE)))
 
-        double = F.when(num.isNull(), F.lit("0")).otherwise(
-            F.trim(value).try_cast("double").cast("string"))
+        double = F.when(is_number(value), F.trim(value).try_cast("double").cast("string")).otherwise("0")
         return (F.when(type_name == "int", integer("int"))
                  .when(type_name == "bigint", integer("bigint"))
                  .when(type_name == "double", double)

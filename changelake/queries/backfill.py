@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changelake.functions.names import normalize_name
+from changelake.functions.names import lake_name
 from changelake.operators.infer import infer_types_from_values
 from changelake.operators.timeline import LOG_COLUMNS
 from changelake.plans import backfill as bf
@@ -84,7 +84,7 @@ def backfill_auto_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     tables = sorted(r[0] for r in items.select("table_name").distinct().collect())
     reports = []
     for table in tables:
-        name = "auto_" + normalize_name(table.replace("-", "_"))
+        name = "auto_" + lake_name(spark, table.replace("-", "_"))
         path = work_dir(spark, name)
         rows = bf.backfill_table(items.where(F.col("table_name") == table), None,
                                  keys.get(table), path, "append", DEFAULT_AS_OF, infer=_infer)

@@ -168,14 +168,14 @@ def redelivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Event ids delivered more than once: deliveries, distinct stream
     positions, exact copies and the arrival span.
 
-    Whole rows are compared through a SHA-256 digest of the payload, so the
-    one shuffle (on ``event_id``; the finer groupings reuse its
-    partitioning) moves slim rows instead of the payload text.
+    Whole rows are compared through a SHA-256 digest of the payload, so slim
+    rows are shuffled instead of the payload text, and copies are counted
+    before the shuffle: an id delivered very often is no burden for one task.
     """
     raw = read_table(lake_session(spark), base_dir, "stream_records")
     df = raw.select("event_id", "event_source_arn", "shard_id", "sequence_number",
                     "partition_key", "arrival_ts", F.sha2("data", 256).alias("data_sha256"),
-                    F.length("data").alias("data_length")).repartition("event_id")
+                    F.length("data").alias("data_length"))
     whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
     pos = (whole.groupBy("event_id", "event_source_arn", "shard_id", "sequence_number")
                 .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("rows"),

@@ -8,8 +8,6 @@ import json
 import re
 from decimal import Decimal, InvalidOperation
 
-from changelake.functions.names import normalize_name
-
 B64 = re.compile(r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$")
 EPOCH0 = dt.datetime(1970, 1, 1)
 RUN_TIME = dt.datetime(2025, 1, 1)
@@ -77,11 +75,22 @@ def leaf_text(v):
     return str(v)
 
 
+def lake_name(path):
+    """Letter by letter: a capital opens a word unless it continues a run of
+    capitals; only a run at the very start ends after its first letter."""
+    name = ""
+    for i, letter in enumerate(path):
+        capital = "A" <= letter <= "Z"
+        continues = i > 1 and "A" <= path[i - 1] <= "Z"
+        name += ("_" if capital and i and not continues else "") + (letter.lower() if capital else letter)
+    return name.replace("__", "_").replace("-", "")
+
+
 def named_leaves(obj):
     """{name: (path, text)}: per name the raw path sorting first wins."""
     best = {}
     for path, v in leaves(obj):
-        name = normalize_name(path)
+        name = lake_name(path)
         if name not in best or path < best[name][0]:
             best[name] = (path, leaf_text(v))
     return best

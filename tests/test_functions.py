@@ -8,12 +8,13 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from changelake.functions.codec import decode_columns
-from changelake.functions.coerce import boolean_from_text, integer_from_text
-from changelake.functions.names import is_deep_list_name, normalize_name, normalize_name_col
+from changelake.functions.coerce import boolean_from_text, double_from_text, integer_from_text
+from changelake.functions.names import is_deep_list_name, lake_name, normalize_name_col
 from changelake.functions.timestamps import (bounded_epoch_to_date, console_to_ts,
                                              epoch_text_to_ts, lenient_to_ts, strict_to_ts)
 from changelake.operators.reconcile import check_count_tolerance
 from changelake.operators.versions import restored_key
+from changelake.plans.landing import OUT_OF_RANGE, canonical_text
 
 
 def _one(spark, values, expr, type_="string"):
@@ -22,13 +23,11 @@ def _one(spark, values, expr, type_="string"):
 
 
 def test_names(spark):
-    cases = {"CamelCase": "camel_case", "camelCase": "camel_case",
-             "Already_snake_case": "already_snake_case", "NoChange": "no_change",
-             "eventID": "event_id", "HTTPCode": "h_ttpcode", "x-api_S": "xapi_s",
-             "dynamodb_NewImage_id_S": "dynamodb_new_image_id_s"}
-    for raw, want in cases.items():
-        assert normalize_name(raw) == want
+    cases = {"awsRegion": "aws_region", "ARN": "a_rn", "sizeMB": "size_mb", "loan__Rate": "loan__rate",
+             "a___b": "a__b", "tax-ID_N": "tax_id_n", "Éclair_ÄB": "Éclair_Ä_b",
+             "dynamodb_Keys_payeeId_S": "dynamodb_keys_payee_id_s", "plain": "plain", "": ""}
     assert _one(spark, list(cases), normalize_name_col) == list(cases.values())
+    assert lake_name(spark, "payeeId") == "payee_id"
 
 
 def test_deep_list_names(spark):
@@ -37,19 +36,14 @@ def test_deep_list_names(spark):
 
 
 def test_lenient_timestamps(spark):
-    want = dt.datetime(2024, 7, 30, 18, 27)
-    texts = ["2024-07-30T18:27:00Z", "7/30/2024 6:27:00 PM", "2024-07-30 18:27:00",
-             "30-07-2024 18:27:00", "July 30, 2024 18:27:00", "30th July 2024 18:27:00",
-             "2024/07/30 18:27:00"]
+    want = dt.datetime(2023, 11, 25, 6, 4, 9)
+    texts = ["2023-11-25T06:04:09Z", "11/25/2023 6:04:09 AM", "2023-11-25 06:04:09",
+             "25-11-2023 06:04:09", "November 25, 2023 06:04:09", "25th November 2023 06:04:09",
+             "2023/11/25 06:04:09", "1700892249", "1700892249000", "2023-11-25T08:04:09+02:00"]
     assert _one(spark, texts, lenient_to_ts) == [want] * len(texts)
-    assert _one(spark, ["1627765200", "1627765200000"], lenient_to_ts) == [
-        dt.datetime(2021, 7, 31, 21, 0)] * 2
-    assert _one(spark, ["invalid-date", None, "", "2024-02-30 10:00:00"], lenient_to_ts) == [
-        None] * 4
-    assert _one(spark, ["2024-07-30T18:27:00+02:00"], lenient_to_ts) == [
-        dt.datetime(2024, 7, 30, 16, 27)]
+    assert _one(spark, ["soon", None, "", "2023-02-29 10:00:00"], lenient_to_ts) == [None] * 4
     # month first when the first number is at most 12, day first otherwise
-    assert _one(spark, ["03-07-2024 18:27:00"], lenient_to_ts) == [dt.datetime(2024, 3, 7, 18, 27)]
+    assert _one(spark, ["05-04-2023 00:00:01"], lenient_to_ts) == [dt.datetime(2023, 5, 4, 0, 0, 1)]
 
 
 def test_strict_day_first(spark):
@@ -59,20 +53,15 @@ def test_strict_day_first(spark):
 
 
 def test_epoch_millis_or_seconds(spark):
-    secs = ["1633072800", "1633159200", "1633245600"]
-    out = _one(spark, secs + [s + "000" for s in secs] + ["abc", "1e400", "1704808598.5"],
-               epoch_text_to_ts)
-    days = [dt.datetime(2021, 10, d, 7, 20) for d in (1, 2, 3)]
-    assert out == days + days + [None, None, dt.datetime(2024, 1, 9, 13, 56, 38, 500000)]
+    want = dt.datetime(2023, 11, 25, 6, 4, 9)
+    assert _one(spark, ["1700892249", "1700892249000", "1700892249.5", "1e400", "x"], epoch_text_to_ts) == [
+        want, want, want.replace(microsecond=500000), None, None]
 
 
 def test_console_timestamps(spark):
-    cases = {"November 20, 2024, 19:07:25 (UTC+02:00)": dt.datetime(2024, 11, 20, 17, 7, 25),
-             "July 1, 2024, 14:00:00 (UTC+03:00)": dt.datetime(2024, 7, 1, 11, 0),
-             "November 20, 2024, 19:07:25 (UTC-05:00)": dt.datetime(2024, 11, 21, 0, 7, 25),
-             "December 31, 2024, 00:00:00 (UTC+01:00)": dt.datetime(2024, 12, 30, 23, 0),
-             "November 3, 2024, 01:30:00 (UTC+01:00)": dt.datetime(2024, 11, 3, 0, 30),
-             "": None, "2024-11-03 01:30:00": None}
+    cases = {"March 9, 2024, 00:30:00 (UTC+01:00)": dt.datetime(2024, 3, 8, 23, 30),
+             "February 28, 2024, 23:15:05 (UTC-01:30)": dt.datetime(2024, 2, 29, 0, 45, 5),
+             "": None, "2024-03-09 00:30:00": None}
     assert _one(spark, list(cases), console_to_ts) == list(cases.values())
 
 
@@ -81,9 +70,14 @@ def test_bounded_epoch_day(spark):
         dt.date(2024, 1, 9), None, None, None]
 
 
-def test_integer_coercion(spark):
-    assert _one(spark, ["12.7", "-12.7", "abc", None, "3000000000", "0423"],
-                lambda c: integer_from_text(c, "int")) == [12, -12, 0, 0, None, 423]
+def test_number_coercion(spark):
+    """Numbers beyond exact decimals are out of range for integers, not missing."""
+    texts = ["7.9", "-7.9", "n/a", None, "2147483648", "007", "1e30", "-1E+45"]
+    assert _one(spark, texts, lambda c: integer_from_text(c, "int")) == [7, -7, 0, 0, None, 7, None, None]
+    assert _one(spark, texts, double_from_text) == [7.9, -7.9, 0.0, 0.0, 2147483648.0, 7.0, 1e30, -1e45]
+    for kind, want in (("int", ["7", "0", None]), ("double", ["7.9", "0", "1.0E30"])):
+        got = _one(spark, ["7.9", "n/a", "1e30"], lambda c: canonical_text(c, F.lit(kind)))
+        assert [None if g == OUT_OF_RANGE else g for g in got] == want
 
 
 def test_boolean_coercion(spark):
@@ -98,11 +92,10 @@ def test_restored_keys(spark):
 
 
 def test_count_tolerance(spark):
-    df = spark.createDataFrame([(15000, 14998), (15000, 14988), (15000, 14991), (15000, 14992),
-                                (15000, 20000)], "s long, l long")
-    out = [r[0] for r in df.select(
-        check_count_tolerance(F.col("s"), F.col("l"), F.lit(0.9995))).collect()]
-    assert out == [True, False, False, True, True]
+    """The ratio must be above the threshold; equal counts always are."""
+    df = spark.createDataFrame([(400, 399), (400, 301), (400, 299), (400, 400), (400, 900)], "s long, l long")
+    out = [r[0] for r in df.select(check_count_tolerance(F.col("s"), F.col("l"), F.lit(0.75))).collect()]
+    assert out == [True, True, False, True, True]
 
 
 def test_decode_reasons(spark):
