@@ -33,6 +33,8 @@ ORDINAL_FORMAT = "d MMMM yyyy HH:mm:ss"
 DAY_FIRST_FORMAT = "dd-MM-yyyy HH:mm:ss"
 CONSOLE_FORMAT = "MMMM d, yyyy, HH:mm:ss '(UTC'XXX')'"
 
+#: Stands for any number too large for an exact decimal.
+BEYOND = "100000000000000000000"
 #: Epoch seconds up to which a number is read as seconds; above, milliseconds.
 MILLIS_THRESHOLD = 1e12
 # Microseconds of 0001-01-01 and of 9999-12-31 23:59:59.999999 UTC.
@@ -45,14 +47,14 @@ def _c(c) -> Column:
 
 
 def number_text(text) -> Column:
-    """Exact decimal of number text, NULL if it is not a plain number."""
-    t = _c(text)
-    return F.when(t.rlike(NUMBER_PATTERN), try_cast(F.trim(t), "decimal(38,9)"))
-
+    """Exact decimal of number text, NULL if it is not a plain number.
 
-def is_number(text) -> Column:
-    """Whether a text is a plain number, of whatever size."""
-    return _c(text).rlike(NUMBER_PATTERN)
+    A number too large for the decimal becomes ``BEYOND``, which is out of
+    range for every integer and time, so it is never mistaken for missing.
+    """
+    t = _c(text)
+    return F.when(t.rlike(NUMBER_PATTERN), F.coalesce(
+        try_cast(F.trim(t), "decimal(38,9)"), F.lit(BEYOND).cast("decimal(38,9)")))
 
 
 def _micros_to_ts(micros: Column) -> Column:
