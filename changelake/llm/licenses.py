@@ -1,17 +1,17 @@
 """Find licence notices in documents by MinHash over overlapping text windows.
 
 Each template and each document is a sequence of three-word shingles.  A
-window of ``WINDOW`` shingles is summed up by ``BANDS`` minima, one per seeded
-hash.  Windows overlap so that one of them holds any three shingles in a row:
-it shares a given minimum with a notice of three shingles with probability
-3/4, and at least one of eight with 99.998 %; longer notices fill whole
-windows, which then agree for certain.  A template that shares a minimum is then checked exactly: at least
-``CONTAINMENT`` of its shingles must be in the document.
+window of ``WINDOW`` shingles is summed up by one value per band: its least hash,
+and its least in reversed order.  A window starts at every shingle.  Where a document holds at least
+``CONTAINMENT`` of a template, changed words leave some ``WINDOW`` shingles in
+a row intact: that window has the same shingles on both sides, so all its
+bands agree for certain.  A template that shares a minimum is then checked
+exactly: at least ``CONTAINMENT`` of its shingles must be in the document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from changelake.llm.words import words
 
 SHINGLE_WORDS = 3
-WINDOW = 4
-BANDS = 8
+WINDOW = 3
+#: The minimum of a window in two orders of the hashes.
+BANDS = (F.least, F.greatest)
 CONTAINMENT = 0.8
 
 #: Common public notices: SPDX identifier and text.
@@ -50,12 +51,10 @@ def _shingles(text: str | Column) -> Column:
         lambda first, i: F.xxhash64(first, *[F.get(w, i + k) for k in range(1, SHINGLE_WORDS)])))[0]
 
 
-def _minima(shingles: str, band: int, step: int) -> Column:
-    """The least value of one seeded hash in each window, a window every ``step`` shingles."""
-    seeded = F.transform(shingles, lambda h: F.xxhash64(h, F.lit(band)))
-    return F.flatten(F.transform(F.array(seeded), lambda values: F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size(values) - 1, F.lit(0)), F.lit(step)),
-        lambda start: F.least(*[F.get(values, start + i) for i in range(WINDOW)]))))
+def _minima(shingles: str, band: Callable[..., Column]) -> Column:
+    """The band's value of the window that starts at each shingle."""
+    return F.transform(shingles, lambda first, i: band(
+        first, *[F.get(shingles, i + k) for k in range(1, WINDOW)]))
 
 
 def _once(df: DataFrame, **columns: Column) -> DataFrame:
@@ -76,33 +75,29 @@ def find_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
     spark: SparkSession = docs.sparkSession
     known = _once(spark.createDataFrame(list(enumerate(notices)), "number int, notice struct<license:string,text:string>"),
                   template=F.array_distinct(_shingles("notice.text")))
-    listed = known.select("number", "notice.license", "template", *[
-        _minima("template", band, 1).alias(f"band{band}") for band in range(BANDS)]).collect()
-    # Minima of all templates by band: a few hundred numbers.
-    owners = [(band, value, row.number) for row in listed for band in range(BANDS) for value in set(row[f"band{band}"])]
-    index = spark.createDataFrame(owners, "band int, minimum long, number int")
+    minima = F.array_distinct(F.flatten(F.array(*[_minima("template", band) for band in BANDS])))
+    listed = known.select("number", "notice.license", "template", minima.alias("minima")).collect()
     # Notices that share most of their words, such as two versions of one
     # licence, compete: only the fullest match of a family counts.
     family = lambda row: min(other.number for other in listed
                              if 2 * len({*row.template} & {*other.template}) >= len(row.template))
-    templates = spark.createDataFrame([(r.number, r.license, r.template, family(r)) for r in listed],
-                                      "number int, license string, template array<long>, family int")
-    by_band = [F.array(*[F.lit(v) for v in sorted({v for b, v, _ in owners if b == band})]) for band in range(BANDS)]
+    templates = F.array(*[F.struct(
+        F.lit(row.license).alias("license"), F.lit(family(row)).alias("family"),
+        F.lit(row.template).alias("shingles"), F.lit(row.minima).alias("minima")) for row in listed])
+    indexed = F.lit(sorted({value for row in listed for value in row.minima}))
 
     read = _once(docs.select(F.col(doc_id).alias("doc_id"), F.monotonically_increasing_id().alias("row"),
                              F.col(text).alias("text")), shingles=_shingles("text")).drop("text")
-    agreeing = lambda band: F.transform(
-        F.array_intersect(_minima("shingles", band, WINDOW // 2), by_band[band]),
-        lambda value: F.struct(F.lit(band).alias("band"), value.alias("minimum")))
-    shared = _once(read, hits=F.flatten(F.array(*map(agreeing, range(BANDS)))))
-    retrieved = (shared.where(F.size("hits") > 0).select("doc_id", "row", "shingles", F.explode("hits").alias("hit"))
-                 .join(F.broadcast(index), F.expr("hit.band = band AND hit.minimum = minimum"))
-                 .groupBy("row", "number").agg(F.first("doc_id").alias("doc_id"), F.first("shingles").alias("shingles")))
-    held = F.size(F.array_intersect("template", "shingles")) / F.size("template")
-    return (retrieved.join(F.broadcast(templates), "number").withColumn("containment", held)
-            .where(F.col("containment") >= CONTAINMENT)
-            .groupBy("row", "family").agg(F.first("doc_id").alias("doc_id"), F.max(F.struct(
-                "containment", F.size("template"), "license")).alias("best"))
+    shared = _once(read, hits=F.flatten(F.array(*[
+        F.array_intersect(_minima("shingles", band), indexed) for band in BANDS])))
+    # Checked where the document is: only matches are shuffled, never texts.
+    held = lambda t: F.size(F.array_intersect(t["shingles"], "shingles")) / F.size(t["shingles"])
+    checked = shared.where(F.size("hits") > 0).select("doc_id", "row", F.explode(F.transform(
+        F.filter(templates, lambda t: F.arrays_overlap(t["minima"], "hits")),
+        lambda t: F.struct(held(t).alias("containment"), F.size(t["shingles"]).alias("size"),
+                           t["license"].alias("license"), t["family"].alias("family")))).alias("match"))
+    return (checked.where(F.col("match.containment") >= CONTAINMENT)
+            .groupBy("row", "match.family").agg(F.first("doc_id").alias("doc_id"), F.max("match").alias("best"))
             .groupBy("row", "best.license").agg(F.first("doc_id").alias("doc_id"),
                                                 F.max("best.containment").alias("containment"))
             .select("doc_id", "license", "containment"))
