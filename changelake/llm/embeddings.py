@@ -21,8 +21,9 @@ from changelake.session import checkpointed
 
 #: Vectors the codebooks are fitted on, at most; picked by hash.
 SAMPLE = 20_000
-#: Vectors wanted in a cell, about, and codewords per half, at most.
-CELL_VECTORS = 200
+#: Vectors wanted in a cell, about, and codewords per half, at most.  Comparing
+#: a chunk of vectors costs less than sending them to many small cells.
+CELL_VECTORS = 2000
 MAX_CODEWORDS = 64
 #: Vectors compared at once; fuller cells are compared chunk by chunk.
 CHUNK = 2000
