@@ -2,9 +2,10 @@
 
 Vectors are cut into halves and each half has its own codebook, so that the
 pairs of codewords form a fine grid of cells.  Every vector lives in its
-nearest cell and also visits the neighbouring cells, nearest first, as far as
-a partner at the similarity threshold can be expected.  All vectors that meet
-in a cell are then compared exactly.
+nearest cell and also visits the neighbouring cells, nearest first, until the
+target recall is met.  How far that is depends on the data, so it is measured
+on vectors whose partners are looked up among all others.  All vectors that
+meet in a cell are then compared exactly.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ CELL_VECTORS = 2000
 MAX_CODEWORDS = 64
 #: Vectors compared at once; fuller cells are compared chunk by chunk.
 CHUNK = 2000
-#: How far to visit, in standard deviations of a partner's place.
-REACH = 3.0
+#: Share of the vectors with partners in other cells that must meet all of them.
+TARGET_RECALL = 0.99
+#: Vectors whose partners are looked up to measure the reach, at most; picked by hash.
+QUERIES = 4000
 
 _MET = "vec_id long, vector array<double>, cell int, home boolean"
 _LINKS = "vec_id long, links long, root long"
@@ -48,13 +51,79 @@ def _boundary_distances(points: np.ndarray, centres: np.ndarray) -> tuple[np.nda
     """Nearest codeword of each point, and how far each other codeword's region is."""
     squares = ((centres ** 2).sum(1) - 2 * points @ centres.T) + (points ** 2).sum(1)[:, None]
     nearest = squares.argmin(1)
-    apart = np.linalg.norm(centres[nearest][:, None] - centres[None], axis=2)
+    apart = np.linalg.norm(centres[:, None] - centres[None], axis=2)[nearest]
     gap = (squares - squares[np.arange(len(points)), nearest][:, None]) / (2 * np.maximum(apart, 1e-12))
     gap[apart < 1e-12] = np.inf
     gap[np.arange(len(points)), nearest] = 0
     return nearest, gap
 
 
+class _Grid:
+    """The cells around some points: their own, and how far away the others are."""
+
+    def __init__(self, points: np.ndarray, books: tuple[np.ndarray, np.ndarray]):
+        half, self._words = books[0].shape[1], len(books[1])
+        first, gap1 = _boundary_distances(points[:, :half], books[0])
+        second, gap2 = _boundary_distances(points[:, half:], books[1])
+        self.home = first * self._words + second
+        self._squares = gap1 ** 2, gap2 ** 2
+
+    def square_to(self, row: np.ndarray, cell: np.ndarray) -> np.ndarray:
+        """Squared distance of points to cells, at most the true one."""
+        return self._squares[0][row, cell // self._words] + self._squares[1][row, cell % self._words]
+
+    def visited(self, square: float) -> tuple[np.ndarray, np.ndarray]:
+        """Points and the cells they visit within a squared distance.
+
+        Two vectors meet once: in the lower of their two home cells.
+        """
+        row, one, two = np.nonzero(self._squares[0][:, :, None] + self._squares[1][:, None, :] <= square)
+        cell = one * self._words + two
+        keep = cell <= self.home[row]
+        return row[keep], cell[keep]
+
+
+def _unit_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and vectors of length one, at most ``CHUNK`` at once."""
+    for batch in batches:
+        for start in range(0, len(batch), CHUNK):
+            part = batch.iloc[start:start + CHUNK]
+            yield part.id.to_numpy(), np.stack(part.vector.to_numpy()) / part.norm.to_numpy()[:, None]
+
+
+def _square_reach(clean: DataFrame, queries: np.ndarray, books: tuple[np.ndarray, np.ndarray],
+                  threshold: float) -> float:
+    """Squared distance within which cells are visited to meet the target recall.
+
+    The partners of the queries are looked up among all vectors.  Partners in
+    the same cell always meet and do not count, and of queries that are
+    partners themselves one counts, so that no large group decides for all.
+    With too few examples to tell, the reach is as far as a partner can be.
+    """
+    farthest = 2 - 2 * threshold + 1e-9
+    alone = ~np.tril(queries @ queries.T >= threshold, -1).any(1)
+    queries = queries[alone]
+    asked = _Grid(queries, books)
+
+    def needed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        most = np.full(len(queries), -1.0)
+        for _, points in _unit_chunks(batches):
+            grid = _Grid(points, books)
+            query, row = np.nonzero(queries @ points.T >= threshold)
+            apart = asked.home[query] != grid.home[row]
+            query, row = query[apart], row[apart]
+            square = np.where(grid.home[row] < asked.home[query], asked.square_to(query, grid.home[row]),
+                              grid.square_to(row, asked.home[query]))
+            np.maximum.at(most, query, square)
+        found = np.flatnonzero(most >= 0)
+        yield pd.DataFrame({"query": found, "square": most[found]})
+
+    squares = sorted(row.square for row in clean.mapInPandas(needed, "query int, square double")
+                     .groupBy("query").agg(F.max("square").alias("square")).collect())
+    rank = int(np.ceil(TARGET_RECALL * (len(squares) + 1)))
+    return min(squares[rank - 1] + 1e-9, farthest) if rank <= len(squares) else farthest
+
+
 def _linked(vectors: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Count the links within one meeting and name each vector's smallest contact."""
     vectors = vectors.sort_values("home", ascending=False, kind="stable")
@@ -85,8 +154,9 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, vec_id: s
     reachable by links, itself included).  Vectors that are NULL, zero or hold
     NULL or non-finite components have no links; nor do rows with the same id
     or vectors of another length than the sample's first.  No pair below the
-    threshold is linked; pairs right at it are found with high probability,
-    closer ones practically always.
+    threshold is linked.  At least ``TARGET_RECALL`` of the vectors can be
+    expected to have all their links; small tables, and those in which partners
+    are too rare to measure that, are searched whole.
     """
     components = F.col(embedding).cast("array<double>")
     norm = F.sqrt(F.aggregate(components, F.lit(0.0), lambda total, x: total + x * x))
@@ -113,25 +183,18 @@ def _meetings(clean: DataFrame, sample: np.ndarray, threshold: float) -> DataFra
     count = clean.count()
     words = int(np.clip(np.sqrt(count / CELL_VECTORS), 1, min(MAX_CODEWORDS, len(sample))))
     books = _codebook(sample[:, :half], words), _codebook(sample[:, half:], words)
-    # A partner at the threshold is this far away along any one direction.
-    reach = REACH * np.sqrt((2 - 2 * threshold) / sample.shape[1])
+    square = _square_reach(clean, sample[:QUERIES], books, threshold) if words > 1 else 0.0
+    # Visiting more cells than a codebook has words deals out more rows than
+    # comparing all vectors with each other, which misses nothing.
+    if words > 1 and len(_Grid(sample[:QUERIES], books).visited(square)[0]) >= words * len(sample[:QUERIES]):
+        books, square = (books[0][:1], books[1][:1]), 0.0
 
     def visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), CHUNK):
-                part = batch.iloc[start:start + CHUNK]
-                points = np.stack(part.vector.to_numpy()) / part.norm.to_numpy()[:, None]
-                (first, gap1), (second, gap2) = (_boundary_distances(points[:, :half], books[0]),
-                                                 _boundary_distances(points[:, half:], books[1]))
-                home = first * words + second
-                far = (gap1 ** 2)[:, :, None] + (gap2 ** 2)[:, None, :]
-                row, one, two = np.nonzero(far <= reach ** 2)
-                cell = one * words + two
-                # Two vectors meet once: in the lower of their two home cells.
-                keep = cell <= home[row]
-                row, cell = row[keep], cell[keep]
-                yield pd.DataFrame({"vec_id": part.id.to_numpy()[row], "vector": list(points[row]),
-                                    "cell": cell, "home": cell == home[row]})
+        for ids, points in _unit_chunks(batches):
+            grid = _Grid(points, books)
+            row, cell = grid.visited(square)
+            yield pd.DataFrame({"vec_id": ids[row], "vector": list(points[row]),
+                                "cell": cell, "home": cell == grid.home[row]})
 
     met = clean.mapInPandas(visits, _MET)
     # One row per cell, at most MAX_CODEWORDS ** 2.
