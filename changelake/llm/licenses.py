@@ -6,14 +6,15 @@ and its least in reversed order.  A window starts at every shingle.  Where a doc
 ``CONTAINMENT`` of a template, changed words leave some ``WINDOW`` shingles in
 a row intact: that window has the same shingles on both sides, so all its
 bands agree for certain.  A template that shares a minimum is then checked
-exactly: at least ``CONTAINMENT`` of its shingles must be in the document.
+exactly: at least ``CONTAINMENT`` of its shingles must be in the document, and
+those that tell it from similar notices of other licences.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.llm.words import words
@@ -63,6 +64,24 @@ def _once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(made)).alias("_made")).select(*df.columns, "_made.*")
 
 
+def _differences(notice: Row, listed: Sequence[Row]) -> tuple[list[list[int]], list[list[int]]]:
+    """What tells a notice from those of other licences that share most of its words.
+
+    First the shingles that only this notice has, for each such other notice:
+    they name the version, say, and must be in the document.  A notice that is
+    part of a longer one has none; then what the longer one adds must not be.
+    """
+    shingles = {*notice.template}
+    others = [{*other.template} for other in listed if other.license != notice.license]
+    similar = [other for other in others if 2 * len(shingles & other) >= len(shingles)]
+    return ([sorted(shingles - other) for other in similar if shingles - other],
+            [sorted(other - shingles) for other in similar if shingles < other])
+
+
+def _hash_lists(lists: list[list[int]]) -> Column:
+    return F.array(*map(F.lit, lists)).cast("array<array<bigint>>")
+
+
 def find_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
                   doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Licences whose notice a document holds.
@@ -77,13 +96,10 @@ def find_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
                   template=F.array_distinct(_shingles("notice.text")))
     minima = F.array_distinct(F.flatten(F.array(*[_minima("template", band) for band in BANDS])))
     listed = known.select("number", "notice.license", "template", minima.alias("minima")).collect()
-    # Notices that share most of their words, such as two versions of one
-    # licence, compete: only the fullest match of a family counts.
-    family = lambda row: min(other.number for other in listed
-                             if 2 * len({*row.template} & {*other.template}) >= len(row.template))
     templates = F.array(*[F.struct(
-        F.lit(row.license).alias("license"), F.lit(family(row)).alias("family"),
-        F.lit(row.template).alias("shingles"), F.lit(row.minima).alias("minima")) for row in listed])
+        F.lit(row.license).alias("license"), F.lit(row.template).alias("shingles"),
+        F.lit(row.minima).alias("minima"), _hash_lists(own).alias("own"), _hash_lists(more).alias("more"))
+        for row in listed for own, more in [_differences(row, listed)]])
     indexed = F.lit(sorted({value for row in listed for value in row.minima}))
 
     read = _once(docs.select(F.col(doc_id).alias("doc_id"), F.monotonically_increasing_id().alias("row"),
@@ -91,13 +107,15 @@ def find_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
     shared = _once(read, hits=F.flatten(F.array(*[
         F.array_intersect(_minima("shingles", band), indexed) for band in BANDS])))
     # Checked where the document is: only matches are shuffled, never texts.
-    held = lambda t: F.size(F.array_intersect(t["shingles"], "shingles")) / F.size(t["shingles"])
+    held = lambda part: F.size(F.array_intersect(part, "shingles")) / F.size(part)
+    matches = F.filter(
+        F.transform(F.filter(templates, lambda t: F.arrays_overlap(t["minima"], "hits")),
+                    lambda t: F.struct(t["license"].alias("license"), held(t["shingles"]).alias("containment"),
+                                       t["own"].alias("own"), t["more"].alias("more"))),
+        lambda m: (m["containment"] >= CONTAINMENT) & F.forall(m["own"], lambda part: held(part) >= 0.5)
+        & ~F.exists(m["more"], lambda part: held(part) >= CONTAINMENT))
     checked = shared.where(F.size("hits") > 0).select("doc_id", "row", F.explode(F.transform(
-        F.filter(templates, lambda t: F.arrays_overlap(t["minima"], "hits")),
-        lambda t: F.struct(held(t).alias("containment"), F.size(t["shingles"]).alias("size"),
-                           t["license"].alias("license"), t["family"].alias("family")))).alias("match"))
-    return (checked.where(F.col("match.containment") >= CONTAINMENT)
-            .groupBy("row", "match.family").agg(F.first("doc_id").alias("doc_id"), F.max("match").alias("best"))
-            .groupBy("row", "best.license").agg(F.first("doc_id").alias("doc_id"),
-                                                F.max("best.containment").alias("containment"))
+        matches, lambda m: F.struct(m["license"].alias("license"), m["containment"].alias("containment")))).alias("match"))
+    return (checked.groupBy("row", "match.license")
+            .agg(F.first("doc_id").alias("doc_id"), F.max("match.containment").alias("containment"))
             .select("doc_id", "license", "containment"))

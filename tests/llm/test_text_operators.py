@@ -204,3 +204,12 @@ def test_license_notices_are_found_whole(spark, empty):
     found = {(r.doc_id, r.license) for r in licenses.find_licenses(docs).collect()}
     assert found == {(0, "MIT"), (1, "GPL-3.0"), (5, "CC-BY-NC-4.0")}
     assert licenses.find_licenses(empty).count() == 0
+
+
+def test_all_licenses_of_a_document_are_found(spark):
+    gnu = "This work is licensed under the GNU General Public License, version {}."
+    texts = [gnu.format(2) + " Some files differ. " + gnu.format(3), gnu.format(2),
+             gnu.format(3) + " Or: licensed under the GNU Lesser General Public License, version 3."]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {(r.doc_id, r.license) for r in licenses.find_licenses(docs).collect()}
+    assert found == {(0, "GPL-2.0"), (0, "GPL-3.0"), (1, "GPL-2.0"), (2, "GPL-3.0"), (2, "LGPL-3.0")}
