@@ -17,6 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from changelake.llm.notices import NOTICES
 from changelake.llm.words import words
 
 SHINGLE_WORDS = 3
@@ -25,33 +26,27 @@ WINDOW = 3
 BANDS = (F.least, F.greatest)
 CONTAINMENT = 0.8
 
-#: Common public notices: SPDX identifier and text.
-NOTICES = (
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-            "software and associated documentation files"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without "
-                     "modification, are permitted provided that the following conditions are met"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-)
+#: A line that names its licence by identifier, and what may join several.
+_TAG = r"(?i)SPDX-License-Identifier:[ \t]*([\w.+() \t-]+)"
+_TAG_PARTS = r"(?i)[()]|\bWITH\s+\S+|\b(?:AND|OR)\b|\s+"
 
 
 def _shingles(text: str | Column) -> Column:
-    """Hashes of the shingles of a text without case and outer punctuation."""
-    plain = words(F.translate(F.lower(text), ".,;:()\"'", ""))
+    """Hashes of the shingles of a text without case, punctuation and comment marks."""
+    plain = words(F.translate(F.lower(text), "-/*#<>.,;:()\"'`“”", " " * 6))
     return F.transform(F.array(plain), lambda w: F.transform(
         F.slice(w, F.lit(1), F.greatest(F.size(w) - (SHINGLE_WORDS - 1), F.lit(0))),
         lambda first, i: F.xxhash64(first, *[F.get(w, i + k) for k in range(1, SHINGLE_WORDS)])))[0]
 
 
+def _tagged(text: str) -> Column:
+    """Licences named by identifier lines, without "only" and "or later"."""
+    named = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_TAG), F.lit(1)), lambda t: F.split(t, _TAG_PARTS)))
+    plain = F.transform(named, lambda t: F.regexp_replace(t, r"(?i)(-only|-or-later|\+|\.)$", ""))
+    return F.when(F.contains(F.lower(text), F.lit("spdx-license-identifier")),
+                  F.array_remove(F.array_distinct(plain), "")).otherwise(F.array().cast("array<string>"))
+
+
 def _minima(shingles: str, band: Callable[..., Column]) -> Column:
     """The band's value of the window that starts at each shingle."""
     return F.transform(shingles, lambda first, i: band(
@@ -87,25 +82,31 @@ def find_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
     """Licences whose notice a document holds.
 
     ``notices`` are at most a few hundred pairs of identifier and text with at
-    least three words.  Returns one row per document row and licence found:
+    least three words.  Licences named by an ``SPDX-License-Identifier`` line
+    count as held whole, whether or not a notice of them is known.  Returns one row per document row and licence found:
     ``doc_id, license`` and ``containment``, the largest share of a notice's
     shingles that the document holds.  NULL and empty texts hold none.
     """
     spark: SparkSession = docs.sparkSession
     known = _once(spark.createDataFrame(list(enumerate(notices)), "number int, notice struct<license:string,text:string>"),
                   template=F.array_distinct(_shingles("notice.text")))
-    minima = F.array_distinct(F.flatten(F.array(*[_minima("template", band) for band in BANDS])))
+    # Around a notice shorter than a window, the text decides the minima.
+    minima = F.when(F.size("template") < WINDOW, F.col("template")).otherwise(
+        F.array_distinct(F.flatten(F.array(*[_minima("template", band) for band in BANDS]))))
     listed = known.select("number", "notice.license", "template", minima.alias("minima")).collect()
     templates = F.array(*[F.struct(
         F.lit(row.license).alias("license"), F.lit(row.template).alias("shingles"),
         F.lit(row.minima).alias("minima"), _hash_lists(own).alias("own"), _hash_lists(more).alias("more"))
         for row in listed for own, more in [_differences(row, listed)]])
     indexed = F.lit(sorted({value for row in listed for value in row.minima}))
+    short = F.lit(sorted({value for row in listed if len(row.template) < WINDOW for value in row.template})
+                  ).cast("array<bigint>")
 
     read = _once(docs.select(F.col(doc_id).alias("doc_id"), F.monotonically_increasing_id().alias("row"),
-                             F.col(text).alias("text")), shingles=_shingles("text")).drop("text")
+                             F.col(text).alias("text")), shingles=_shingles("text"), tagged=_tagged("text")).drop("text")
     shared = _once(read, hits=F.flatten(F.array(*[
-        F.array_intersect(_minima("shingles", band), indexed) for band in BANDS])))
+        F.array_intersect(_minima("shingles", band), indexed) for band in BANDS],
+        F.array_intersect("shingles", short))))
     # Checked where the document is: only matches are shuffled, never texts.
     held = lambda part: F.size(F.array_intersect(part, "shingles")) / F.size(part)
     matches = F.filter(
@@ -114,8 +115,9 @@ def find_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
                                        t["own"].alias("own"), t["more"].alias("more"))),
         lambda m: (m["containment"] >= CONTAINMENT) & F.forall(m["own"], lambda part: held(part) >= 0.5)
         & ~F.exists(m["more"], lambda part: held(part) >= CONTAINMENT))
-    checked = shared.where(F.size("hits") > 0).select("doc_id", "row", F.explode(F.transform(
-        matches, lambda m: F.struct(m["license"].alias("license"), m["containment"].alias("containment")))).alias("match"))
+    checked = shared.where((F.size("hits") > 0) | (F.size("tagged") > 0)).select("doc_id", "row", F.explode(F.concat(
+        F.transform(matches, lambda m: F.struct(m["license"].alias("license"), m["containment"].alias("containment"))),
+        F.transform("tagged", lambda t: F.struct(t.alias("license"), F.lit(1.0).alias("containment"))))).alias("match"))
     return (checked.groupBy("row", "match.license")
             .agg(F.first("doc_id").alias("doc_id"), F.max("match.containment").alias("containment"))
             .select("doc_id", "license", "containment"))

@@ -213,3 +213,36 @@ def test_all_licenses_of_a_document_are_found(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     found = {(r.doc_id, r.license) for r in licenses.find_licenses(docs).collect()}
     assert found == {(0, "GPL-2.0"), (0, "GPL-3.0"), (1, "GPL-2.0"), (2, "GPL-3.0"), (2, "LGPL-3.0")}
+
+
+def test_usual_license_wordings_are_found(spark):
+    bsd = ("Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided "
+           "that the following conditions are met:\n * 1. Redistributions of source code must retain the above copyright\n"
+           " * notice, this list of conditions and the following disclaimer.\n * 2. Redistributions in binary form must "
+           "reproduce the above copyright\n * notice, this list of conditions and the following disclaimer in the\n * "
+           "documentation and/or other materials provided with the distribution.\n")
+    grant = ("# Foo is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} as "
+             "published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any "
+             "later version.")
+    wordings = [
+        ("This project is licensed under the MIT License - see LICENSE.", {"MIT"}),
+        (grant.format("General Public License"), {"GPL-3.0"}),
+        (grant.format("Lesser General Public License"), {"LGPL-3.0"}),
+        (grant.format("Affero General Public License"), {"AGPL-3.0"}),
+        (bsd + " * THIS SOFTWARE IS PROVIDED BY THE AUTHOR", {"BSD-2-Clause"}),
+        (bsd + " * 3. Neither the name of the University nor the names of its contributors\n * may be used to endorse or "
+         "promote products derived from this software\n * without specific prior written permission.\n * THIS SOFTWARE IS "
+         "PROVIDED BY THE REGENTS", {"BSD-3-Clause"}),
+        ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+         "granted, provided that the above copyright notice and this permission notice appear in all copies.", {"ISC"}),
+        ("This is free and unencumbered software released into the public domain.", {"Unlicense"}),
+        ("// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR BSD-3-Clause\nint x;",
+         {"GPL-2.0", "BSD-3-Clause"}),
+        ("Text under CC BY-NC-SA 4.0", {"CC-BY-NC-SA-4.0"}),
+        ("the license of the public and the general version", set()),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(wordings)], "doc_id long, text string")
+    found = {i: set() for i in range(len(wordings))}
+    for row in licenses.find_licenses(docs).collect():
+        found[row.doc_id].add(row.license)
+    assert found == {i: wanted for i, (_, wanted) in enumerate(wordings)}
