@@ -271,15 +271,16 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
 
 
 def _without_nested(found: Sequence[tuple[str, float]]) -> list[Term]:
-    """Keep one of several terms that start alike and occur in the same documents.
+    """Leave out stems that say nothing beyond stronger terms.
 
-    ``found`` is in order of evidence.  A term goes if a stronger one already
-    covers it: the stem of it, or a longer form in nearly as many documents.
+    ``found`` is in order of evidence.  A stem goes if a stronger stem covers
+    it, or a longer form occurs in nearly as many documents.  Whole words stay
+    beside their stems, because only they match misspellings.
     """
     kept: list[tuple[str, float]] = []
     for feature, toxic in found:
-        bare = feature.rstrip("$")
-        if not any(bare.startswith(other.rstrip("$")) or
-                   (other.startswith(bare) and count >= 0.9 * toxic) for other, count in kept):
+        if feature.endswith("$") or not any(
+                (not other.endswith("$") and feature.startswith(other)) or
+                (other.startswith(feature) and count >= 0.9 * toxic) for other, count in kept):
             kept.append((feature, toxic))
     return [Term(feature.rstrip("$"), not feature.endswith("$")) for feature, _ in kept]

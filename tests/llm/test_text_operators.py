@@ -246,3 +246,14 @@ def test_usual_license_wordings_are_found(spark):
     for row in licenses.find_licenses(docs).collect():
         found[row.doc_id].add(row.license)
     assert found == {i: wanted for i, (_, wanted) in enumerate(wordings)}
+
+
+def test_misspellings_match_beside_learned_stems(spark):
+    """Made-up words stand for insults, some of them plural or misspelled on purpose."""
+    forms = ["grumblefink"] * 6 + ["grumblefinks", "grumblefinkish", "grumblefonk", "grumblfink"]
+    rows = [(i, f"w{i % 97} w{i % 89} " + (forms[i // 4 % 10] if i % 4 == 0 else "x"), int(i % 4 == 0)) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    assert any(term.stem for term in model.terms)
+    probe = spark.createDataFrame([("you gumblefink",)], "text string")
+    assert probe.select(model.score(toxicity.find_terms("text", model.terms))).first()[0] >= 0.5
