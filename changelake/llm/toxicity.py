@@ -9,6 +9,7 @@ term from using it.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -21,8 +22,6 @@ from changelake.session import checkpointed
 
 #: Labelled documents the lexicon is learned from, at most; picked by hash.
 TRAINING_DOCUMENTS = 20_000
-#: Terms kept, strongest evidence first.
-MAX_TERMS = 256
 #: Least evidence for a term: toxic documents with it times the logarithm of
 #: how much more often than usual such documents are toxic.
 MIN_EVIDENCE = 12.0
@@ -59,11 +58,10 @@ class TermAutomaton:
 
     def __init__(self, terms: Sequence[Term]):
         letters = sorted({c for term in terms for c in term.text})
-        self._classes = np.full(0x3000, self.OTHER, np.int16)
-        self._classes[[not chr(c).isalnum() for c in range(0x3000)]] = self.END
+        self._classes = np.full(sys.maxunicode + 1, self.OTHER, np.int16)
+        self._classes[[not chr(c).isalnum() for c in range(sys.maxunicode + 1)]] = self.END
         for number, letter in enumerate(letters, 2):
-            if ord(letter) < 0x3000:
-                self._classes[ord(letter)] = number
+            self._classes[ord(letter)] = number
         children, ends = [{}], [{}]
         for number, term in enumerate(terms):
             node = 0
@@ -102,15 +100,19 @@ class TermAutomaton:
         start = closed({(0, 0)})
         numbers, order, table = {frozenset(): 0, start: 1}, [frozenset(), start], []
         for state in order:
-            row = [0]
-            for letter in (None, *letters):
+            # Letters that continue no term from here all lead to the same state.
+            row = np.zeros(len(letters) + 2, np.int32)
+            for letter in (None, *sorted({c for node, _ in state for c in children[node]})):
                 target = step(state, letter) if state else state
                 if target not in numbers:
                     numbers[target] = len(order)
                     order.append(target)
-                row.append(numbers[target])
+                if letter is None:
+                    row[1:] = numbers[target]
+                else:
+                    row[self._classes[ord(letter)]] = numbers[target]
             table.append(row)
-        self._table = np.array(table, np.int32)
+        self._table = np.stack(table)
         # Best match per state: 2 * term + edits, or -1.
         self._word, self._stem = np.full((2, len(order)), -1, np.int32)
         for number, state in enumerate(order):
@@ -126,8 +128,7 @@ class TermAutomaton:
     def matches(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Starts of the matching words of a lower-case text, and their matches."""
         codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-        classes = np.append(np.where(codes < 0x3000, self._classes[np.minimum(codes, 0x2FFF)],
-                                     self.OTHER), self.END)
+        classes = np.append(self._classes[codes], self.END)
         inside = classes != self.END
         starts = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
         found = np.full(len(starts), -1, np.int32)
@@ -215,11 +216,15 @@ def _words(text: str) -> Column:
 
 
 def _candidates(labelled: DataFrame) -> DataFrame:
-    """Words (marked by a closing ``$``) and stems with the documents they are in."""
+    """Words (marked by a closing ``$``) and stems with the documents they are in.
+
+    Words of up to three letters have no stems.
+    """
     stems = lambda w: F.transform(F.sequence(F.lit(4), F.greatest(F.lit(4), F.least(F.lit(8), F.length(w) - 1))),
                                   lambda n: F.substring(w, F.lit(1), n))
     features = F.array_distinct(F.flatten(F.transform(
-        F.filter(_words("text"), lambda w: F.length(w) > 3), lambda w: F.array_append(stems(w), F.concat(w, F.lit("$"))))))
+        F.filter(_words("text"), lambda w: w != ""), lambda w: F.array_append(
+            F.when(F.length(w) > 3, stems(w)).otherwise(F.array().cast("array<string>")), F.concat(w, F.lit("$"))))))
     return (labelled.select("toxic", F.explode(features).alias("feature")).groupBy("feature")
             .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("documents")))
 
@@ -250,8 +255,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     evidence = F.col("toxic") * F.log(F.greatest(share, F.lit(1e-9)) / usual)
     best = (_candidates(labelled).where((share > 0.7) & (evidence >= MIN_EVIDENCE))
             .select("feature", "toxic", evidence.alias("evidence"))
-            .orderBy(F.desc("evidence"), F.desc(F.length("feature")), "feature").limit(4 * MAX_TERMS).collect())
-    terms = _without_nested([(row.feature, row.toxic) for row in best])[:MAX_TERMS]
+            .orderBy(F.desc("evidence"), F.desc(F.length("feature")), "feature").collect())
+    terms = _without_nested([(row.feature, row.toxic) for row in best])
     uses = F.array_distinct(F.transform("hits", lambda h: 2 * h["term"] + h["edits"]))
     matched = labelled.select("toxic", find_terms("text", terms).alias("hits")).select("toxic", uses.alias("uses"))
     counts = {row.use: (row.toxic, row.documents) for row in

@@ -257,3 +257,14 @@ def test_misspellings_match_beside_learned_stems(spark):
     assert any(term.stem for term in model.terms)
     probe = spark.createDataFrame([("you gumblefink",)], "text string")
     assert probe.select(model.score(toxicity.find_terms("text", model.terms))).first()[0] >= 0.5
+
+
+def test_lexicon_holds_short_words_all_scripts_and_many_terms(spark):
+    """Made-up words stand for insults."""
+    insults = ["zog", "뷁쉙", "ゞヾ々", *(f"{a}{b}{a}ump{b}" for a in "bcdfghjklmnpqrstvwxz" for b in "aeiouybcdfghkl")]
+    rows = [(i, f"w{i} {insults[i // 2 % len(insults)] if i % 2 else 'v' + str(i)}", i % 2) for i in range(40 * len(insults))]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    probes = spark.createDataFrame([(f"you {w}。",) for w in insults], "text string")
+    scores = [r[0] for r in probes.select(model.score(toxicity.find_terms("text", model.terms))).collect()]
+    assert len(insults) > 256 and min(scores) >= 0.5
