@@ -34,7 +34,8 @@ CONTEXT = 60
 #: Weight of a quoted term against the same term used directly.
 QUOTED_WEIGHT = 0.4
 
-_OPENING, _CLOSING = "\"“„«‘", "\"”“»’"
+#: Opening quotation marks with the marks that close them.
+_QUOTES = {'"': '"', "“": "”", "„": "“”", "«": "»", "‘": "’"}
 _HIT = "array<struct<start:int,end:int,term:int,edits:int,quoted:boolean>>"
 
 
@@ -147,12 +148,22 @@ class TermAutomaton:
 
 
 def _is_quoted(text: str, start: int, end: int) -> bool:
-    """Whether a quotation on the same line opens before and closes after a match."""
-    before = text[max(start - CONTEXT, 0):start].rpartition("\n")[2]
-    after = text[end:end + CONTEXT].partition("\n")[0]
-    opened = max(map(before.rfind, _OPENING))
-    straight = before.count('"') % 2 == 1
-    return any(c in after for c in _CLOSING) and opened >= 0 and (straight or before[opened] != '"')
+    """Whether a quotation on the same line is open before a match and closes after it."""
+    def marks(first: int, last: int) -> Iterator[str]:
+        for at in range(first, last):
+            apostrophe = text[at] == "’" and text[at - 1:at].isalnum() and text[at + 1:at + 2].isalnum()
+            if not apostrophe:
+                yield text[at]
+
+    opened = ""
+    for mark in marks(max(start - CONTEXT, text.rfind("\n", 0, start) + 1, 0), start):
+        if opened:
+            opened = "" if mark in _QUOTES[opened] else opened
+        elif mark in _QUOTES:
+            opened = mark
+    line_end = text.find("\n", end, end + CONTEXT)
+    last = line_end if line_end >= 0 else min(end + CONTEXT, len(text))
+    return bool(opened) and any(mark in _QUOTES[opened] for mark in marks(end, last))
 
 
 def find_terms(text: str | Column, terms: Sequence[Term]) -> Column:

@@ -268,3 +268,13 @@ def test_lexicon_holds_short_words_all_scripts_and_many_terms(spark):
     probes = spark.createDataFrame([(f"you {w}。",) for w in insults], "text string")
     scores = [r[0] for r in probes.select(model.score(toxicity.find_terms("text", model.terms))).collect()]
     assert len(insults) > 256 and min(scores) >= 0.5
+
+
+@pytest.mark.parametrize("text, quoted", [
+    ("“Hello,” he said. You zog, don’t go.", False), ("“Hello,” he said. You zog, “go.”", False),
+    ("He’s called a “zog” here", True), ("“You zog, don’t go,” he said", True), ("„Du zog“, sagte er", True),
+    ("“You zog, don’t go", False), ('"a" zog "b"', False), ("‘You zog’s friend’", True)])
+def test_only_open_quotations_count(text, quoted):
+    """Made-up lines; zog stands for an insult."""
+    start = text.index("zog")
+    assert toxicity._is_quoted(text, start, start + 3) == quoted
