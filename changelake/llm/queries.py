@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.llm import embeddings, licenses, mixing, quality, sharding, simhash, toxicity
+from changelake.llm import embeddings, licenses, mixing, passages, quality, sharding, simhash, toxicity
 from changelake.llm.byte_bpe import BpeColumns
+from changelake.llm.vector_codes import compress_vectors
 from changelake.sources.tables import read_table
 
 
@@ -70,3 +73,20 @@ def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Links and groups of near-duplicate vectors; the first of each group is kept."""
     groups = embeddings.near_duplicate_vectors(read_table(spark, base_dir, "embeddings"))
     return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def unrepeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What every document keeps once passages of earlier documents are removed."""
+    kept = passages.without_repeated_passages(read_table(spark, base_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def vector_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Codes of all vectors, their errors, and a digest of the codebooks."""
+    codes, books = compress_vectors(read_table(spark, base_dir, "embeddings"), keep=["label"])
+    errors = codes.select("row.vec_id", "row.label", "error", F.array_join(F.transform(
+        "codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "").alias("code"))
+    by_label = errors.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return errors.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
