@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.llm import embeddings, licenses, mixing, passages, quality, sharding, simhash, toxicity
+from changelake.llm.alignment import align_tokens
 from changelake.llm.byte_bpe import BpeColumns
 from changelake.llm.vector_codes import compress_vectors
 from changelake.sources.tables import read_table
@@ -90,3 +91,8 @@ def vector_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
     return errors.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
         "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links between the tokens of two tokenizers in every document."""
+    return align_tokens(read_table(spark, base_dir, "documents"))[0]
