@@ -31,7 +31,7 @@ PIECE_WORDS = 500_000
 BUCKET_BYTES = 32 * 2 ** 20
 
 _OFFERED = "bucket int, docs array<long>, parts array<long>"
-_MATCHED = "doc_id long, parts array<long>"
+_MATCHED = "doc_id long, part long"
 _KEPT = "doc_id long, n_words long, n_removed long, text string"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -148,7 +148,7 @@ def _offers(part: np.ndarray, doc: np.ndarray, buckets: int, whole: bool) -> pa.
 
 
 def _matches(table: pa.Table, whole: bool) -> pa.Table:
-    """Per document, the parts of one bucket that other documents hold as well.
+    """Documents with the parts of one bucket that other documents hold as well.
 
     If the parts are ``whole`` windows, only an earlier document counts.
     """
@@ -162,10 +162,7 @@ def _matches(table: pa.Table, whole: bool) -> pa.Table:
         lowest, highest = np.repeat(doc[start], held), np.repeat(doc[start + held - 1], held)
         kept = doc > lowest if whole else lowest < highest
         doc, part = doc[kept], part[kept]
-    order = np.argsort(doc, kind="stable")
-    doc, part = doc[order], part[order]
-    start = np.flatnonzero(_firsts(doc))
-    return pa.table([pa.array(doc[start]), _lists(part, np.diff(np.append(start, len(doc))))], ["doc_id", "parts"])
+    return pa.table([doc, part], ["doc_id", "part"])
 
 
 def _matches_part(table: pa.Table) -> pa.Table:
@@ -200,7 +197,7 @@ def repeated_parts(texts: DataFrame, window: int) -> DataFrame:
         source = texts if matched is None else texts.join(matched, "doc_id", "left")
         matched = (source.mapInArrow(offer, _OFFERED).groupBy("bucket")
                    .applyInArrow(_matches_whole if whole else _matches_part, _MATCHED)
-                   .groupBy("doc_id").agg(F.flatten(F.collect_list("parts")).alias("parts")))
+                   .groupBy("doc_id").agg(F.collect_list("part").alias("parts")))
         before = length
     return matched
 
