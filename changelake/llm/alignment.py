@@ -33,7 +33,7 @@ BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 #: Documents in a block, and the bytes of text after which a block is closed early.
 BLOCK_DOCS = 4096
-BLOCK_BYTES = 8 * 2 ** 20
+BLOCK_BYTES = 2 * 2 ** 20
 
 #: Digits that a count may have; a stored word has its number times this plus its digit as place.
 _DIGITS = 64
@@ -80,9 +80,8 @@ class TokenizerPair:
         if text:
             a = self._a.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int64)
             b = self._b.encode(text, num_threads=1)
-            whole = b" " + text.encode()
-            if (b"".join(map(self.b_bytes.__getitem__, b)) == whole
-                    and b"".join(map(self.a_bytes.__getitem__, a.tolist())) == whole):
+            # A has a token for every byte, so it always gives back the text.
+            if b"".join(map(self.b_bytes.__getitem__, b)) == b" " + text.encode():
                 return a, np.array(b, np.int64)
         return np.empty(0, np.int64), np.empty(0, np.int64)
 
@@ -98,15 +97,18 @@ def _lists(values: pa.Array, *ends: int) -> pa.ListArray:
 
 def _group_digests(tokenizers: TokenizerPair, tokens: list[np.ndarray], ends: list[np.ndarray],
                    common: np.ndarray, sizes: np.ndarray) -> list[str]:
-    """Digest of the groups of each document, written as ``a1,a2|b1;a3|b2,b3``."""
-    group = [np.searchsorted(common, e) for e in ends]
-    last = [common[g] == e for g, e in zip(group, ends)]
+    """Digest of the groups of each document, written as ``a1,a2|b1;a3|b2,b3``.
+
+    ``common`` marks the offsets where both tokenizers end a token.
+    """
+    before = np.cumsum(common, dtype=np.int32) - common
+    last_a, last_b = (common[e] for e in ends)
     count_a, count_b = len(tokenizers.a_bytes), len(tokenizers.b_bytes)
-    written = np.concatenate([tokens[0] + count_a * last[0], tokens[1] + 2 * count_a + count_b * last[1]])
-    order = np.argsort(np.concatenate([2 * group[0], 2 * group[1] + 1]), kind="stable")
-    written, end, digests = written[order].tolist(), 0, []
+    written = np.concatenate([tokens[0] + count_a * last_a, tokens[1] + 2 * count_a + count_b * last_b])
+    order = np.argsort(np.concatenate([2 * before[ends[0]], 2 * before[ends[1]] + 1]), kind="stable")
+    written, end, digests = written[order], 0, []
     for size in sizes.tolist():
-        text = "".join(map(tokenizers.texts.__getitem__, written[end:end + size]))[:-1]
+        text = "".join(map(tokenizers.texts.__getitem__, written[end:end + size].tolist()))[:-1]
         digests.append(hashlib.sha256(text.encode()).hexdigest() if text else "")
         end += size
     return digests
@@ -117,13 +119,16 @@ def linked_block(tokenizers: TokenizerPair, block: int, doc_ids: list, texts: li
     encoded = [tokenizers.encode(text) for text in texts]
     tokens = [np.concatenate(side) for side in zip(*encoded)]
     n_a, n_b = (np.array([len(t) for t in side]) for side in zip(*encoded))
-    # Both sides have the same bytes, so documents can lie end to end.
+    # Both sides have the same bytes, so documents can lie end to end, and
+    # every offset where a token ends closes the overlap of just one pair.
     ends = [np.cumsum(sizes[t]) for t, sizes in zip(tokens, (tokenizers.a_sizes, tokenizers.b_sizes))]
-    every, common = np.union1d(*ends), np.intersect1d(*ends, assume_unique=True)
-    of_a = np.searchsorted(ends[0], every)
+    marks = np.zeros((2, ends[0].max(initial=0) + 1), bool)
+    marks[0, ends[0]], marks[1, ends[1]] = True, True
+    every, common = np.flatnonzero(marks.any(0)), marks.all(0)
+    of_a, of_b = (np.cumsum(m, dtype=np.int32)[every] - m[every] for m in marks)
     slot_of_a = np.repeat(np.arange(len(texts)), n_a)
     slot = slot_of_a[of_a]
-    n_groups = np.bincount(slot_of_a[np.searchsorted(ends[0], common)], minlength=len(texts))
+    n_groups = np.bincount(slot_of_a[common[ends[0]]], minlength=len(texts))
     docs = pa.StructArray.from_arrays(
         [pa.array(doc_ids, pa.int64()), pa.array(n_a), pa.array(n_b), pa.array(n_groups),
          pa.array(np.bincount(slot, minlength=len(texts))),
@@ -131,7 +136,7 @@ def linked_block(tokenizers: TokenizerPair, block: int, doc_ids: list, texts: li
         [field.split(":")[0] for field in _DOC.split(", ")])
 
     width = len(tokenizers.b_bytes)
-    pair = tokens[0][of_a] * width + tokens[1][np.searchsorted(ends[1], every)]
+    pair = tokens[0][of_a] * width + tokens[1][of_b]
     held, times = np.unique(pair * BLOCK_DOCS + slot, return_counts=True)
     # One bit for each binary digit that is set in a count, gathered into words.
     digits = [np.flatnonzero(times >> digit & 1) for digit in range(int(times.max(initial=0)).bit_length())]

@@ -66,9 +66,9 @@ def _plain(texts):
     return out
 
 
-@pytest.mark.parametrize("block", [4096, 64])
-def test_links_match_plain_walk(spark, monkeypatch, block):
-    monkeypatch.setattr(alignment, "BLOCK_BYTES", 8 * 2 ** 20 if block == 4096 else 2000)
+@pytest.mark.parametrize("block_bytes", [2 * 2 ** 20, 2000])
+def test_links_match_plain_walk(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(alignment, "BLOCK_BYTES", block_bytes)
     texts = _texts()
     want = _plain(texts)
     documents, links = Counter(), Counter()
