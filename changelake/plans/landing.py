@@ -31,10 +31,25 @@ METADATA_COLUMNS = ("timestamp_extracted", "date")
 
 def flatten_records(df: DataFrame, doc: str = "payload", prefix: str | None = None,
                     exclude=None) -> DataFrame:
-    """Add ``leaves`` (named leaves of the document) to every record."""
+    """Add ``leaves`` (named leaves of the document) to every record.
+
+    Spark takes column names that differ only in case for one.  ASCII letters
+    are lower case already; a name with other capitals is written in lower
+    case as well and told apart by a checksum of its original.
+    """
     from changelake.functions.documents import OLD_IMAGE
     ex = (OLD_IMAGE,) if exclude is None else exclude
-    return with_named_leaves(df, doc=doc, exclude=ex, prefix=prefix)
+    named = with_named_leaves(df, doc=doc, exclude=ex, prefix=prefix)
+    other_capitals = F.exists("leaves", lambda e: F.lower(e["name"]) != e["name"])
+    return named.withColumn("leaves", F.when(other_capitals, F.transform("leaves", lambda e: F.struct(
+        column_name(e["name"]).alias("name"), e["path"], e["value"]))).otherwise(F.col("leaves")))
+
+
+def column_name(name: Column) -> Column:
+    """A lake name as a column of a table, unlike all others in any case."""
+    lower = F.lower(name)
+    checksum = F.lower(F.hex(F.crc32(name.cast("binary"))))
+    return F.when(lower != name, F.concat(lower, F.lit("_"), checksum)).otherwise(name)
 
 
 def batch_columns(flat: DataFrame, by: str | None = None, prune_deep: bool = True) -> DataFrame:
@@ -117,13 +132,15 @@ def canonical_text(value: Column, type_name: Column) -> Column:
 
 
 def _final(c: str, t: str, row: str) -> Column:
-    v = F.col(row)[c]
+    """A column cast from its canonical text; written as SQL because a wide
+    table has thousands of them."""
+    name = c.replace("`", "``")
+    v = f"{row}.`{name}`"
     if t in ("int", "bigint", "double"):
-        zero = F.lit(0).cast(t)
-        return F.when(v.isNull(), zero).otherwise(v.try_cast(t)).alias(c)
-    if t == "string":
-        return v.alias(c)
-    return v.cast(t).alias(c)
+        v = f"IF({v} IS NULL, CAST(0 AS {t}), TRY_CAST({v} AS {t}))"
+    elif t != "string":
+        v = f"CAST({v} AS {t})"
+    return F.expr(f"{v} AS `{name}`")
 
 
 def typed_columns(columns: list[str], types: dict[str, str], row: str = "__row",

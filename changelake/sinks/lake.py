@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -26,7 +29,7 @@ def write_table(df: DataFrame, path: str, mode: str = "append",
     if partition_by:
         # Adaptive execution coalesces small partitions and splits skewed
         # ones, so each partition folder gets few files of a sound size.
-        df = df.hint("rebalance", *partition_by)
+        df = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by)
     writer = df.write.mode(mode).option("compression", compression)
     if len(df.columns) > WIDE_COLUMNS:
         # A Parquet writer buffers a whole row group across all columns;
@@ -49,3 +52,27 @@ def read_back(spark: SparkSession, path: str, schema: StructType | None = None,
     if merge_schema:
         reader = reader.option("mergeSchema", "true")
     return reader.parquet(path)
+
+
+def read_if_exists(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
+    """A lake table with the given columns, or None before its first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+#: Tables written at once by one job.
+TABLES_AT_ONCE = 8
+
+
+def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], object]]) -> list:
+    """Run several writes at once, so that small tables do not wait for each
+    other, and return their results in order.  All writes end before the
+    first failure is raised."""
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        # Each thread needs its own copy of the caller's job properties.
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]

@@ -106,21 +106,29 @@ def route_key(payload: Column | str, key_attribute, key_location) -> Column:
     return F.when(loc == "keys", from_keys).otherwise(from_image)
 
 
-#: Shape of a delivered batch file: ``{"Records": [...]}``.
+#: What identifies one delivered record: its place in its stream.
+POSITION = ("event_source_arn", "shard_id", "sequence_number")
+
+#: Shape of a delivered batch file: ``{"Records": [...]}``.  The arrival time
+#: is in epoch seconds; without a shard, the event id names it before a colon.
 RECORDS_BATCH_SCHEMA = ("Records array<struct<eventID: string, eventSourceARN: string, "
-                        "kinesis: struct<data: string, sequenceNumber: string, "
-                        "partitionKey: string>>>")
+                        "kinesis: struct<data: string, sequenceNumber: string, partitionKey: string, "
+                        "shardId: string, approximateArrivalTimestamp: decimal(20,6)>>>")
 
 
 def records_from_batches(batches: DataFrame) -> DataFrame:
     """One row per record of ``{"Records": [...]}`` batches, in the stream
-    record columns (``event_id, event_source_arn, sequence_number,
-    partition_key, data``)."""
+    record columns."""
     rec = batches.select(F.inline("Records"))
-    return rec.select(F.col("eventID").alias("event_id"),
+    event_id = F.col("eventID")
+    shard = F.when(event_id.contains(":"), F.substring_index(event_id, ":", 1))
+    arrival = F.col("kinesis.approximateArrivalTimestamp") * 1000000
+    return rec.select(event_id.alias("event_id"),
                       F.col("eventSourceARN").alias("event_source_arn"),
+                      F.coalesce("kinesis.shardId", shard).alias("shard_id"),
                       F.col("kinesis.sequenceNumber").alias("sequence_number"),
                       F.col("kinesis.partitionKey").alias("partition_key"),
+                      F.timestamp_micros(arrival.cast("bigint")).alias("arrival_ts"),
                       F.col("kinesis.data").alias("data"))
 
 
