@@ -145,15 +145,27 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distanc
                             doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Keep one document of each group: the one with the smallest ``doc_id``.
 
-    Of rows that repeat a ``doc_id`` one stays.  A row without a ``doc_id``
-    cannot be told from others and always stays.
+    Rows are told apart by id and text, so different texts that share an id are
+    judged each on its own; of rows equal in both one stays.  A row without a
+    ``doc_id`` is never taken for a copy and always stays.
     """
-    groups = checkpointed(near_duplicate_groups(docs, shingle_words, max_distance, doc_id, text))
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(doc_id)).distinct()
-    kept = docs.join(copies, doc_id, "left_anti")
-    repeated = (groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias(doc_id))
-                .agg(F.count("*").alias("rows")).where("rows > 1").select(doc_id))
-    if repeated.isEmpty():
-        return kept.select(docs.columns)
-    once = kept.join(repeated, doc_id, "left_semi").dropDuplicates([doc_id])
-    return kept.join(repeated, doc_id, "left_anti").unionByName(once).select(docs.columns)
+    text_hash = F.xxhash64(text)
+    marked = checkpointed(docs.select(F.col(doc_id).alias("id"), text_hash.alias("text_hash"),
+                                      fingerprint(text, shingle_words).alias("fingerprint"))
+                          .where("id IS NOT NULL"))
+    first = F.min(F.struct("id", "text_hash")).alias("first")
+    same = checkpointed(marked.groupBy("fingerprint").agg(first))
+    linked = connected_components(fingerprint_links(same.select("fingerprint"), max_distance))
+    group = F.coalesce("component", "fingerprint").alias("group")
+    kept = checkpointed(same.join(linked, same.fingerprint == linked.node, "left")
+                        .groupBy(group).agg(F.min("first").alias("first")).select("first.*"))
+
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.struct(
+        F.col(doc_id).alias("id"), text_hash.alias("text_hash")).alias("key"))
+    is_row = (F.col("key.id") == F.col("id")) & (F.col("key.text_hash") == F.col("text_hash"))
+    repeated = marked.groupBy("id", "text_hash").agg(F.count("*").alias("rows")).where("rows > 1")
+    stay = rows.join(kept, is_row, "left_semi")
+    if not repeated.isEmpty():
+        once = stay.join(repeated, is_row, "left_semi").dropDuplicates(["key"])
+        stay = stay.join(repeated, is_row, "left_anti").unionByName(once)
+    return stay.unionByName(rows.where("key.id IS NULL")).select("row.*")

@@ -62,6 +62,16 @@ def test_fingerprints_and_groups_match_all_pairs(docs, empty):
     assert simhash.near_duplicate_groups(empty).count() == 0
 
 
+def test_texts_that_share_an_id_are_judged_on_their_own(spark):
+    """Made-up rows: unlike texts under one id or none, beside copies of some of them."""
+    rng = random.Random(5)
+    a, b, c, d = (" ".join(rng.choices("abcdefghijklmnop", k=80)) for _ in range(4))
+    rows = [(1, a), (1, b), (2, b), (2, c), (2, c), (None, d), (None, a), (3, None), (4, "")]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(str, kept.collect())) == sorted(
+        f"Row(doc_id={i}, text={t!r})" for i, t in [(1, a), (1, b), (2, c), (None, d), (None, a), (3, None)])
+
+
 @pytest.mark.parametrize("distance", [1, 2])
 def test_crowded_fingerprints_stay_connected(spark, distance):
     centre = 0x0123456789ABCDEF
