@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from changelake.functions.timestamps import console_to_ts
 from changelake.operators import versions as ov
+from changelake.plans.restore import restore_rows, restored_rows, versions_without_rows
 from changelake.session import lake_session, work_dir
 from changelake.sinks.lake import read_back, write_table
 from changelake.sources.tables import read_table
@@ -69,6 +70,19 @@ def restore_object_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_back(spark, path, plan.schema)
 
 
+def restore_object_versions_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append the rows of all requested versions to their lake tables, write
+    the versions that brought none, and list the restored rows."""
+    req = read_table(lake_session(spark), base_dir, "restore_requests")
+    plan = ov.plan_restores(req, _inv(spark, base_dir))
+    contents = read_table(spark, base_dir, "version_rows")
+    root = work_dir(spark, "restored_lake")
+    tables = restore_rows(plan, contents, f"{root}/tables")
+    write_table(versions_without_rows(plan, contents), f"{root}/versions_without_rows")
+    return restored_rows(spark, f"{root}/tables", tables).select(
+        "lake_table", "bucket", "object_key", "version_id", "restored_key", "row_number", "record")
+
+
 def retain_newest_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Manual snapshots per cluster, ranked newest first; beyond the newest
     90 they are marked to expire."""
@@ -169,3 +183,9 @@ FROM r JOIN object_versions v
   ON v.bucket = r.bucket AND starts_with(v.object_key, r.folder)
  AND NOT v.is_delete_marker AND NOT v.is_latest
  AND v.last_modified BETWEEN r.start_utc AND r.end_utc"""
+
+
+RESTORE_OBJECT_VERSIONS_ROWS_SQL = f"""
+WITH plan AS (SELECT DISTINCT bucket, object_key, version_id, restored_key FROM ({RESTORE_OBJECT_VERSIONS_SQL}))
+SELECT split_part(object_key, '/', 2) AS lake_table, bucket, object_key, version_id, restored_key, row_number, record
+FROM version_rows JOIN plan USING (bucket, object_key, version_id)"""

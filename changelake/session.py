@@ -54,3 +54,9 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/changelake/{name}/{uuid.uuid4().hex}"
+
+
+def lake_dir(spark: SparkSession, name: str) -> str:
+    """The lasting place of a lake table or group of tables under the shared
+    checkpoint root; later runs find what earlier ones wrote."""
+    return f"{checkpoint_root(spark)}/changelake/lake/{name}"
