@@ -163,5 +163,5 @@ def test_registered_table_gains_columns(spark):
     register_lake_table(spark, "evolve_test", path, df.schema, ["date"], {"a": "first"},
                         replace=True)
     newer = spark.createDataFrame([(2, "x", "d2")], "a int, b string, date string")
-    assert evolve_table_schema(spark, "evolve_test", newer) == ["b"]
+    assert evolve_table_schema(spark, "evolve_test", newer.schema) == ["b"]
     assert "b" in spark.table("evolve_test").columns
