@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from functools import reduce
 
@@ -14,10 +15,12 @@ from changelake.operators.infer import infer_types_from_values
 from changelake.operators.timeline import LOG_COLUMNS
 from changelake.plans import backfill as bf
 from changelake.plans import landing
+from changelake.queries.items import _ITEMS_SQL, UPDATED_SINCE, parse_start_day
 from changelake.session import DEFAULT_AS_OF, lake_session, work_dir
 from changelake.sinks.catalog import register_lake_table
 from changelake.sinks.lake import read_back, write_table
 from changelake.sources.tables import read_table
+from changelake.streaming.ingest import catalog_by_table
 
 log = logging.getLogger(__name__)
 
@@ -98,7 +101,35 @@ def backfill_auto_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
-# Reference SQL (DuckDB, input tables as views) for the customer backfill.
+def backfill_all_tables_since(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Backfill every table with the items updated after the start day, and
+    list the landed rows as read back from the tables."""
+    start = dt.datetime.fromisoformat(f"{parse_start_day(UPDATED_SINCE)}+00:00")
+    routes = read_table(lake_session(spark), base_dir, "route_map")
+    root = work_dir(spark, "backfill_since")
+    schemas = bf.backfill_tables_since(read_table(spark, base_dir, "source_items"), routes,
+                                       catalog_by_table(read_table(spark, base_dir, "column_specs")),
+                                       root, start, DEFAULT_AS_OF)
+    landed = []
+    for table, key in routes.select("target_table", "key_attribute").collect():
+        if table in schemas:
+            landed.append(read_back(spark, f"{root}/{table}", schemas[table]).select(
+                F.lit(table).alias("target_table"), F.col(f"dynamodb_keys_{lake_name(spark, key)}_s").alias("item_key"),
+                F.col(bf.UPDATED_COLUMN).alias("updated"), "event_source", "date"))
+    if not landed:
+        return spark.createDataFrame([], "target_table string, item_key string, updated timestamp, "
+                                         "event_source string, date date")
+    return reduce(DataFrame.unionByName, landed)
+
+
+# Reference SQL (DuckDB, input tables as views) for the backfills.
+BACKFILL_ALL_TABLES_SINCE_SQL = _ITEMS_SQL + """
+SELECT m.target_table, json_extract_string(i.doc, '$."' || m.key_attribute || '".S') AS item_key, i.updated,
+       'aws:backfill' AS event_source, CAST(i.updated AS DATE) AS date
+FROM items i JOIN route_map m ON m.source_table = i.table_name
+WHERE i.updated > TIMESTAMP '2024-10-01 00:00:00'"""
+
+
 def _epoch_or_iso_sql(text: str) -> str:
     num = (f"CASE WHEN regexp_full_match({text}, "
            r"'\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') "
