@@ -16,7 +16,7 @@ from changelake.session import DEFAULT_AS_OF, lake_session, work_dir
 from changelake.sinks.lake import read_back, write_table
 from changelake.sources.stream import (attach_routes, decode_records, decoded, has_new_image,
                                        image_attribute, route_key, spread, tag_value,
-                                       with_route)
+                                       version_of, with_route)
 from changelake.sources.tables import read_table
 
 CUSTOMERS_ROUTE = "lake-cdc-customers"
@@ -190,12 +190,6 @@ def redelivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
                       "first_arrival", "last_arrival")
 
 
-def version_of(payload: str, attribute_col) -> F.Column:
-    """A version attribute of the new image: N as epoch, S as ISO-8601."""
-    typed = image_attribute(payload, "NewImage", attribute_col)
-    return F.coalesce(epoch_text_to_ts(tag_value(typed, "N")), iso_to_ts(tag_value(typed, "S")))
-
-
 def latest_rows_all_routes(stream: DataFrame, routes: DataFrame, as_of: str) -> DataFrame:
     """Latest row per target table and item key over all routed records."""
     recs = attach_routes(decoded(stream), routes)

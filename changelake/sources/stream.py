@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changelake.functions.codec import decode_struct
+from changelake.functions.timestamps import epoch_text_to_ts, iso_to_ts
 
 STREAM_COLUMNS = ["event_id", "event_source_arn", "shard_id", "sequence_number",
                   "partition_key", "arrival_ts", "data"]
@@ -106,6 +107,12 @@ def route_key(payload: Column | str, key_attribute, key_location) -> Column:
     return F.when(loc == "keys", from_keys).otherwise(from_image)
 
 
+def version_of(payload: str, attribute_col) -> Column:
+    """A version attribute of the new image: N as epoch, S as ISO-8601."""
+    typed = image_attribute(payload, "NewImage", attribute_col)
+    return F.coalesce(epoch_text_to_ts(tag_value(typed, "N")), iso_to_ts(tag_value(typed, "S")))
+
+
 #: What identifies one delivered record: its place in its stream.
 POSITION = ("event_source_arn", "shard_id", "sequence_number")
 

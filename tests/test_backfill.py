@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from changelake.functions.timestamps import strict_or_fail
 from changelake.plans import backfill as bf
+from changelake.queries.items import parse_start_day
 from changelake.sinks.lake import read_back
 
 RUN = "2025-01-01 00:00:00"
@@ -56,3 +57,34 @@ def test_strict_parser_fails_the_job(spark):
     df = spark.createDataFrame([("2024-07-30 18:27:00",), ("not a time",)], "v string")
     with pytest.raises(PySparkException):
         df.select(strict_or_fail(F.col("v"))).collect()
+
+
+def test_backfill_since_a_start_day(spark):
+    """Made-up items of two tables; only those updated after the start land."""
+    routes = spark.createDataFrame([("customers", "raw_customers", "id"), ("fx", "raw_fx", "pair"), ("none", "raw_none", "id")],
+                                   "source_table string, target_table string, key_attribute string")
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    items = [("customers", {"id": {"S": ""}, "updatedAt": {"N": "1704067201"}, "step": {"N": "2.9"}}),
+             ("customers", {"id": {"S": "at start"}, "updatedAt": {"N": "1704067200"}}),
+             ("customers", {"id": {"S": "no time"}, "updatedAt": {"S": "soon"}}), ("customers", {"id": {"S": "none"}}),
+             ("fx", {"pair": {"S": "A/B"}, "updatedAt": {"S": "2024-05-01T10:00:00Z"}}),
+             ("fx", {"pair": {"S": "A/B"}, "updatedAt": {"S": "2024-05-01T10:00:00Z"}}), ("unknown", {"id": {"S": "x"}})]
+    table = spark.createDataFrame([(t, json.dumps(i)) for t, i in items] + [("customers", "no item")],
+                                  "table_name string, item string")
+    root = tempfile.mkdtemp(prefix="backfill-test-")
+    types = {"raw_customers": {"dynamodb_new_image_step_n": "int"}}
+    for run in (1, 2):
+        schemas = bf.backfill_tables_since(table, routes, types, root, start, RUN)
+        assert set(schemas) == {"raw_customers", "raw_fx"}
+        customers = read_back(spark, f"{root}/raw_customers", schemas["raw_customers"]).collect()
+        assert [(r.dynamodb_keys_id_s, r.dynamodb_new_image_step_n, r.date, r.event_source) for r in customers] == [
+            ("", 2, dt.date(2024, 1, 1), "aws:backfill")] * run
+        assert read_back(spark, f"{root}/raw_fx", schemas["raw_fx"]).count() == 2 * run
+    audit = spark.read.parquet(f"{root}/{bf.AUDIT}").drop("run_at").distinct()
+    assert sorted(map(tuple, audit.collect())) == [("raw_customers", 5, 1), ("raw_fx", 2, 2), ("raw_none", 0, 0)]
+
+
+@pytest.mark.parametrize("text", ["2024-10-01", "1-10-2024", "31-02-2024", "01-10-2024 ", "", None])
+def test_malformed_start_days_are_refused(text):
+    with pytest.raises(ValueError):
+        parse_start_day(text)
