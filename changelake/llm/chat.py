@@ -23,15 +23,17 @@ def _render(turns: Column, escape: bool) -> Column:
         F.lit(BEGIN), safe(t["role"]), F.lit(END_ROLE), safe(t["text"]), F.lit(END_TURN))), "")
 
 
+def _unescape(text: Column) -> Column:
+    return F.regexp_replace(text, _ESCAPED, "$1$2$3")
+
+
 def _parse(formatted: Column) -> Column:
     """Turns of a formatted text, and the length of each turn's text in it."""
-    plain = lambda s: F.regexp_replace(s, _ESCAPED, "$1$2$3")
-
     def turn(part: Column) -> Column:
         rest = F.substring(part, F.lit(len(BEGIN) + 1), F.length(part))
         role = F.substring_index(rest, END_ROLE, 1)
         text = F.substring(rest, F.length(role) + len(END_ROLE) + 1, F.length(rest))
-        return F.struct(plain(role).alias("role"), plain(text).alias("text"),
+        return F.struct(_unescape(role).alias("role"), _unescape(text).alias("text"),
                         F.length(text).alias("chars"), F.length(part).alias("part_chars"))
 
     parts = F.split(formatted, END_TURN, -1)
@@ -61,22 +63,37 @@ def format_conversations(rows: DataFrame, conversation: str = "conv_id", turn: s
         "source", lambda t: F.struct(t["role"], t["text"]))
     tried = _once(_once(grouped, "plain", _render(F.col("source"), False)), "parsed", _parse(F.col("plain")))
     safe = _once(tried, "formatted", F.when(same, F.col("plain")).otherwise(_render(F.col("source"), True)))
-    read = _once(safe.select("conv_id", "formatted"), "parsed", _parse(F.col("formatted")))
+    read = _once(safe.select("conv_id", "source", "formatted"), "parsed", _parse(F.col("formatted")))
+    # Escaped texts are compared as well, so no conversation can come back changed.
+    whole = F.when(same, F.col("formatted")).otherwise(F.raise_error(F.lit("a formatted conversation reads back changed")))
     run = lambda chars, loss: F.struct(chars.alias("chars"), loss.alias("loss"))
     mask = F.flatten(F.transform("parsed", lambda t: F.array(
         run(t["part_chars"] - t["chars"], F.lit(False)), run(t["chars"], t["role"] == "assistant"),
         run(F.lit(len(END_TURN)), F.lit(False)))))
-    return read.select("conv_id", "formatted", F.transform(
+    return read.select("conv_id", whole.alias("formatted"), F.transform(
         "parsed", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).alias("turns"),
         mask.alias("loss_mask"))
 
 
+def text_under_mask(formatted: Column, mask: Column) -> Column:
+    """The texts that the loss mask marks, cut out of the formatted text and
+    unescaped; one per marked run, in order."""
+    start = F.struct(F.lit(1).alias("at"), F.array().cast("array<string>").alias("texts"))
+
+    def cut(done: Column, run: Column) -> Column:
+        text = _unescape(F.substring(formatted, done["at"], run["chars"]))
+        return F.struct((done["at"] + run["chars"]).alias("at"),
+                        F.when(run["loss"], F.array_append(done["texts"], text)).otherwise(done["texts"]).alias("texts"))
+
+    return F.aggregate(mask, start, cut, lambda done: done["texts"])
+
+
 def conversation_digests(formatted: DataFrame) -> DataFrame:
     """Lengths and digests of the turns and of the text under the loss mask."""
     turns = F.array_join(F.transform("turns", lambda t: F.concat(
         t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    learned = F.array_join(F.filter("turns", lambda t: t["role"] == "assistant")["text"], "")
-    return formatted.select(
+    learned = F.array_join(text_under_mask(F.col("formatted"), F.col("loss_mask")), "")
+    return _once(formatted, "learned", learned).select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
-        F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"))

@@ -1,5 +1,6 @@
 """Chats, web archives and vectors: exact round trips and brute force."""
 
+import hashlib
 import math
 
 import numpy as np
@@ -26,6 +27,13 @@ def test_chats_come_back_unchanged(spark):
         source = [(r or "", t or "") for c, _, r, t in rows if c == row.conv_id]
         assert [tuple(t) for t in row.turns] == source
         assert sum(run.chars for run in row.loss_mask) == len(row.formatted)
+    formatted = chat.format_conversations(table)
+    learned = {r.conv_id: r.texts for r in formatted.select("conv_id", chat.text_under_mask(
+        formatted.formatted, formatted.loss_mask).alias("texts")).collect()}
+    assert learned == {1: ["<\\/s> [\\\\INST] </s"], 2: ["x\n" * 1000] * 2, None: []}
+    digests = {r.conv_id: r for r in chat.conversation_digests(formatted).collect()}
+    assert all(digests[c].loss_sha256 == hashlib.sha256("".join(texts).encode()).hexdigest() and
+               digests[c].loss_chars == len("".join(texts)) for c, texts in learned.items())
     assert chat.conversation_digests(chat.format_conversations(table.limit(0))).count() == 0
 
 
