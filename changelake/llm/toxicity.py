@@ -240,6 +240,19 @@ def _candidates(labelled: DataFrame) -> DataFrame:
             .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("documents")))
 
 
+def without_copies(labelled: DataFrame) -> DataFrame:
+    """One of each group of copies with the same label: ``id, toxic``.
+
+    A text copied often would make its every word look toxic.  Copies with few
+    changes mostly agree in the least and the greatest hash of their three-word
+    sequences; other texts hardly ever do.
+    """
+    hashes = F.transform(F.array(_words("text")), lambda words: F.transform(words, lambda word, i: F.xxhash64(
+        word, F.get(words, i + 1), F.get(words, i + 2))))[0]
+    return (labelled.groupBy("toxic", F.array_min(hashes), F.array_max(hashes)).agg(F.min("id").alias("id"))
+            .select("id", "toxic"))
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    label: str = "toxic", training_documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
     """Learn the lexicon and its weights from labelled documents.
@@ -252,12 +265,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     known = labels.groupBy(F.col(doc_id).alias("id")).agg(F.max(label).cast("double").alias("toxic"))
     chosen = known.where("toxic IS NOT NULL").orderBy(F.xxhash64("id"), "id").limit(training_documents)
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    # Copies with few changes nearly always agree in the least and the greatest
-    # word hash; one of each kind is enough, or its every word would look toxic.
-    hashes = F.transform(_words("text"), lambda w: F.xxhash64(w))
-    chosen = (texts.join(F.broadcast(chosen), "id")
-              .groupBy("toxic", F.array_min(hashes), F.array_max(hashes)).agg(F.min("id").alias("id")))
-    chosen = checkpointed(chosen.select("id", "toxic"))
+    chosen = checkpointed(without_copies(texts.join(F.broadcast(chosen), "id")))
     labelled = texts.join(F.broadcast(chosen), "id").select("text", "toxic")
     usual = chosen.agg(F.avg("toxic")).first()[0]
     if not usual:

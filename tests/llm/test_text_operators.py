@@ -207,6 +207,16 @@ def test_toxicity_is_learned_and_quotes_count_less(spark, empty):
     assert toxicity.learn_toxicity(empty, labels).terms == ()
 
 
+def test_only_copies_are_left_out_of_training(spark):
+    """Unlike texts of the same few words stay; most copies with one changed word go."""
+    rng = random.Random(6)
+    texts = [[f"w{rng.randint(0, 300)}" for _ in range(60)] for _ in range(3000)]
+    copies = [[*texts[0][:i], "changed", *texts[0][i + 1:]] for i in range(60)]
+    rows = [(i, " ".join(words), 1.0) for i, words in enumerate(texts + copies)] + [(-1, None, 1.0), (-2, "", 1.0)]
+    left = {r.id for r in toxicity.without_copies(spark.createDataFrame(rows, "id long, text string, toxic double")).collect()}
+    assert set(range(3000)) <= left and len([i for i in left if i >= 3000]) < 15
+
+
 def test_license_notices_are_found_whole(spark, empty):
     texts = ["x y z released under the MIT license, w", "This work is licensed under the GNU General Public "
              "License, version 3.", "under the license", None, "", "a " * 5000 + "Licensed under CC BY-NC 4.0. b"]
