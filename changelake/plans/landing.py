@@ -62,6 +62,21 @@ def batch_columns(flat: DataFrame, by: str | None = None, prune_deep: bool = Tru
     return cols.distinct()
 
 
+#: A table's values at list positions from 100 up lie in a long table beside it.
+DEEP_SUFFIX = "_deep"
+
+
+def deep_values(flat: DataFrame, extracted: Column, keep: list[str] = ()) -> DataFrame:
+    """The values that a wide table has no columns for, as written, one per row:
+    ``event_id, column_name, value, timestamp_extracted, date``.  NULL and ''
+    are left out, as both read as NULL in the wide table."""
+    event_id = F.filter("leaves", lambda e: e["name"] == "event_id")
+    long = flat.select(*keep, F.get(event_id, F.lit(0))["value"].alias("event_id"), extracted.alias("timestamp_extracted"),
+                       F.date_format(extracted, "yyyy-MM-dd").alias("date"), F.explode("leaves").alias("leaf"))
+    return long.where(is_deep_list_name("leaf.name") & (F.col("leaf.value") != "")).select(
+        *keep, "event_id", F.col("leaf.name").alias("column_name"), "leaf.value", "timestamp_extracted", "date")
+
+
 def column_names(flat: DataFrame, prune_deep: bool = True) -> list[str]:
     """The batch's column names, collected: bounded by the table's width."""
     return sorted(r[0] for r in batch_columns(flat, prune_deep=prune_deep).collect())
