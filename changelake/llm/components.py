@@ -20,7 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     takes a number of rounds logarithmic in the longest chain.  Each step
     keeps one link per node and neighbour, so the table never grows, and a
     node with very many links is reduced by a partial minimum before its
-    rows are shuffled.
+    rows are shuffled.  Both sides of each join grow with the links, so they
+    are merged; broadcasting one would gather it on the driver.
     """
     a, b = links.columns
     links = checkpointed(
@@ -41,13 +42,13 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Attach the larger neighbours of each node to its smallest neighbour."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     lowest = both.groupBy("a").agg(F.min("b").alias("low"))
-    return (both.join(lowest, "a").where("b > a")
+    return (both.join(lowest.hint("merge"), "a").where("b > a")
             .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct())
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
     lowest = links.groupBy("a").agg(F.min("b").alias("low"))
-    moved = (links.join(lowest, "a").where("b <> low")
+    moved = (links.join(lowest.hint("merge"), "a").where("b <> low")
              .select(F.col("b").alias("a"), F.col("low").alias("b")))
     return moved.unionByName(lowest.withColumnRenamed("low", "b")).distinct()

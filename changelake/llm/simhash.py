@@ -92,7 +92,7 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 2) -> DataFra
         for i, m in enumerate(masks)])).alias("term")).select("fingerprint", "term.*")
     term = ["positions", "bytes"]
     shared = index.groupBy(term).agg(F.count("*").alias("postings")).where("postings > 1")
-    listed = checkpointed(index.join(shared, term))
+    listed = checkpointed(index.join(shared.hint("merge"), term))
 
     short = listed.where(F.col("postings") <= PAIRED_POSTINGS).drop("postings")
     differing = F.col("a").bitwiseXOR(F.col("b"))
@@ -100,7 +100,7 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 2) -> DataFra
         F.when(differing.bitwiseAND(F.lit(_signed(0xFF << 8 * p))) == 0, 1).otherwise(0)
         for p in range(8))
     pairs = (short.withColumnRenamed("fingerprint", "a")
-             .join(short.withColumnRenamed("fingerprint", "b"), term)
+             .join(short.withColumnRenamed("fingerprint", "b").hint("merge"), term)
              .where("a < b").select("a", "b").distinct()
              .where(shared_bytes >= 8 - max_distance)
              .where(F.bit_count(differing) <= max_distance))
@@ -124,19 +124,20 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     reachable over links, itself included.  NULL and blank texts have
     fingerprint 0 and are linked like any other; a NULL ``doc_id`` never
     names a group but belongs to one.  An empty table gives an empty result.
+    All tables joined here grow with the documents, so none is broadcast.
     """
     marked = checkpointed(docs.select(F.col(doc_id).alias("doc_id"),
                                       fingerprint(text, shingle_words).alias("fingerprint")))
     same = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"),
                                              F.count("*").alias("copies"))
-    linked = connected_components(fingerprint_links(same.select("fingerprint"), max_distance))
+    linked = connected_components(fingerprint_links(same.select("fingerprint"), max_distance)).hint("merge")
     members = same.join(linked, same.fingerprint == linked.node)
     smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    grouped = (members.join(smallest, "component").select("fingerprint", "component_id")
+    grouped = (members.join(smallest.hint("merge"), "component").select("fingerprint", "component_id")
                .unionByName(same.where("copies > 1").join(linked, same.fingerprint == linked.node,
                                                           "left_anti")
                             .select("fingerprint", F.col("first_id").alias("component_id"))))
-    return (marked.join(grouped, "fingerprint", "left")
+    return (marked.join(grouped.hint("merge"), "fingerprint", "left")
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                     F.coalesce("component_id", "doc_id").alias("component_id")))
 

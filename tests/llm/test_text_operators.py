@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import functions as F
 
 from changelake.llm import byte_bpe, licenses, mixing, quality, sharding, simhash, toxicity
 
@@ -298,3 +299,11 @@ def test_only_open_quotations_count(text, quoted):
     """Made-up lines; zog stands for an insult."""
     start = text.index("zog")
     assert toxicity._is_quoted(text, start, start + 3) == quoted
+
+
+def test_near_duplicates_broadcast_no_table_that_grows(docs, capsys):
+    near_duplicates = simhash.near_duplicate_groups(docs)
+    simhash.fingerprint_links(near_duplicates.select(F.hash("doc_id").cast("long").alias("fingerprint"))).explain()
+    near_duplicates.explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
