@@ -80,6 +80,12 @@ def _codec(ranks: bytes) -> ByteBpe:
     return ByteBpe(ranks)
 
 
+def _as_lists(encoded: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
+    values = np.concatenate([np.empty(0, np.uint32), *encoded]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, values)
+
+
 class BpeColumns:
     """Column functions over one rank file.
 
@@ -100,10 +106,30 @@ class BpeColumns:
         def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             codec = _codec(ranks.value)
             for texts in batches:
-                encoded = [codec.encode(t.as_py() or "") for t in texts]
-                ends = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
-                values = np.concatenate([np.empty(0, np.uint32), *encoded]).astype(np.int32)
-                yield pa.ListArray.from_arrays(ends, values)
+                yield _as_lists([codec.encode(t.as_py() or "") for t in texts])
+
+        return of_batches(text)
+
+    def encode_checked(self, text: str | Column) -> Column:
+        """``struct<token_ids, restores_text>``: the token ids of the whole text,
+        and whether they decode to it; NULL counts as an empty text.
+
+        One Python worker does both, so only one per core holds the vocabulary
+        and a batch of texts, and the ids need not be sent to a second one.
+        """
+        ranks = self._ranks
+
+        @F.arrow_udf("struct<token_ids: array<int>, restores_text: boolean>")
+        def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            codec = _codec(ranks.value)
+            for texts in batches:
+                encoded, restored = [], []
+                for text in texts:
+                    text = text.as_py() or ""
+                    encoded.append(codec.encode(text))
+                    restored.append(codec.decode(encoded[-1]) == text.encode())
+                yield pa.StructArray.from_arrays([_as_lists(encoded), pa.array(restored, pa.bool_())],
+                                                 ["token_ids", "restores_text"])
 
         return of_batches(text)
 

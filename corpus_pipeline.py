@@ -36,11 +36,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    bpe = BpeColumns(spark)
-    encoded = docs.select("doc_id", "source", "lang", "text", bpe.encode("text").alias("token_ids"))
-    restored = bpe.decode("token_ids") == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "source", "lang", F.size("token_ids").alias("n_tokens"),
-                          "token_ids", restored.alias("restores_text"))
+    encoded = docs.select("doc_id", "source", "lang", BpeColumns(spark).encode_checked("text").alias("tokens"))
+    return encoded.select("doc_id", "source", "lang", F.size("tokens.token_ids").alias("n_tokens"), "tokens.*")
 
 
 STAGES = [

@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from changelake.llm import byte_bpe, licenses, mixing, quality, sharding, simhash, toxicity
+from corpus_pipeline import encode_tokens
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, place string"
 
@@ -307,3 +308,16 @@ def test_near_duplicates_broadcast_no_table_that_grows(docs, capsys):
     near_duplicates.explain()
     plans = capsys.readouterr().out
     assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
+def test_checked_tokens_equal_plain_ones(spark, docs):
+    columns = byte_bpe.BpeColumns(spark)
+    checked = docs.select("text", columns.encode_checked("text").alias("checked")).select("text", "checked.*")
+    plain = docs.select("text", columns.encode("text").alias("token_ids"), F.lit(True).alias("restores_text"))
+    assert sorted(map(repr, checked.collect())) == sorted(map(repr, plain.collect()))
+
+
+def test_token_stage_runs_in_one_python_worker(spark, docs, capsys):
+    rows = docs.withColumns({"source": F.lit("s"), "lang": F.lit("en")})
+    encode_tokens(spark, rows, "").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
