@@ -7,6 +7,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from changelake.functions.documents import leaves
+from changelake.queries import ingest
 from changelake.queries.ingest import ingest_change_stream
 from changelake.sinks.fallback import read_fallback, write_with_fallback
 
@@ -46,3 +47,14 @@ def test_csv_fallback_keeps_texts(spark, tmp_path):
     kind, where = write_with_fallback(df, str(blocked), str(tmp_path), "t", dt.datetime(2024, 5, 6, 7, 8, 9))
     assert (kind, where) == ("csv", f"{tmp_path}/t_fallback/20240506/070809")
     assert sorted(map(tuple, read_fallback(spark, where, df.schema).collect())) == list(enumerate(texts))
+
+
+def test_small_part_files_land_in_one_batch(spark, tmp_path, monkeypatch):
+    from tests.conftest import data_dir
+    for name in ("route_map", "column_specs"):
+        shutil.copy(f"{data_dir('odd')}/{name}.parquet", tmp_path)
+    rows = spark.read.parquet(f"{data_dir('odd')}/stream_records.parquet").limit(20)
+    rows.repartition(3).write.parquet(f"{tmp_path}/stream_records.parquet")
+    monkeypatch.setattr(ingest, "work_dir", lambda spark, name: f"{tmp_path}/{name}")
+    ingest.ingest_change_stream(spark, str(tmp_path))
+    assert [p.name for p in (tmp_path / "lake" / "_ledger").glob("ingest_batch=*")] == ["ingest_batch=0"]
