@@ -10,6 +10,7 @@ from changelake.functions.documents import leaves
 from changelake.queries import ingest
 from changelake.queries.ingest import ingest_change_stream
 from changelake.sinks.fallback import read_fallback, write_with_fallback
+from tests.records import change, route_table, stream_table
 
 
 def test_deep_documents_keep_every_leaf(spark):
@@ -50,11 +51,11 @@ def test_csv_fallback_keeps_texts(spark, tmp_path):
 
 
 def test_small_part_files_land_in_one_batch(spark, tmp_path, monkeypatch):
-    from tests.conftest import data_dir
-    for name in ("route_map", "column_specs"):
-        shutil.copy(f"{data_dir('odd')}/{name}.parquet", tmp_path)
-    rows = spark.read.parquet(f"{data_dir('odd')}/stream_records.parquet").limit(20)
-    rows.repartition(3).write.parquet(f"{tmp_path}/stream_records.parquet")
+    rows = [change(str(n), "a", f"k{n}", {"id": {"S": f"k{n}"}}) for n in range(6)]
+    stream_table(spark, rows).repartition(3).write.parquet(f"{tmp_path}/stream_records.parquet")
+    route_table(spark, "a").write.parquet(f"{tmp_path}/route_map.parquet")
+    specs = "target_table string, column_name string, data_type string"
+    spark.createDataFrame([("raw_a", "event_id", "string")], specs).write.parquet(f"{tmp_path}/column_specs.parquet")
     monkeypatch.setattr(ingest, "work_dir", lambda spark, name: f"{tmp_path}/{name}")
-    ingest.ingest_change_stream(spark, str(tmp_path))
+    assert ingest.ingest_change_stream(spark, str(tmp_path)).count() == 6
     assert [p.name for p in (tmp_path / "lake" / "_ledger").glob("ingest_batch=*")] == ["ingest_batch=0"]
