@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from changelake.functions import documents
-from changelake.plans.landing import flatten_records
+from changelake.plans.landing import flatten_records, type_of
 
 
 def test_exploded_leaves_are_computed_once(spark, capsys):
@@ -30,3 +30,12 @@ def test_documents_flatten_without_a_pass_per_level(spark):
     docs = spark.createDataFrame([('{"a": 1}',)], "t string").select(F.parse_json("t").alias("payload"))
     plan = flatten_records(docs)._jdf.queryExecution().optimizedPlan().toString()
     assert "sequence(0" not in plan and "aggregate(" not in plan
+
+
+def test_types_of_wide_tables_are_looked_up_in_hash_sets(spark, capsys):
+    types = {f"c{n}": ("int", "string", "double")[n % 3] for n in range(60)}
+    names = spark.createDataFrame([("c3",), ("c4",), ("c5",), ("other",)], "name string")
+    typed = names.select("name", type_of(F.col("name"), types).alias("type"))
+    typed.explain()
+    assert " INSET " in capsys.readouterr().out
+    assert dict(map(tuple, typed.collect())) == {"c3": "int", "c4": "string", "c5": "double", "other": "string"}
