@@ -38,6 +38,14 @@ def test_workers_hand_on_each_leaf_once(spark):
         ("k", None, None, False, False)]
 
 
+def test_column_names_come_from_one_survey(spark, folder, capsys):
+    report = stream.normalize_column_names(spark, folder)
+    assert in_one_survey(report, capsys)
+    names = dict(map(tuple, report.collect()))
+    assert names["dynamodb_NewImage_fooBar_S"] == names["dynamodb_NewImage_foo_bar_S"] == "dynamodb_new_image_foo_bar_s"
+    assert len(names) == 8
+
+
 def test_duplicate_columns_come_from_one_survey(spark, folder, capsys):
     report = stream.drop_duplicate_columns(spark, folder)
     assert in_one_survey(report, capsys)
