@@ -51,3 +51,9 @@ def test_duplicate_columns_come_from_one_survey(spark, folder, capsys):
     assert in_one_survey(report, capsys)
     assert [tuple(r) for r in report.collect()] == [
         ("raw_a", "dynamodb_new_image_foo_bar_s", "dynamodb_NewImage_fooBar_S", ["dynamodb_NewImage_foo_bar_S"])]
+
+
+def test_null_columns_come_from_one_survey(spark, folder, capsys):
+    report = stream.drop_all_null_columns(spark, folder)
+    assert in_one_survey(report, capsys)
+    assert [tuple(r) for r in report.collect()] == [("raw_a", "dynamodb_new_image_gone_null")]
