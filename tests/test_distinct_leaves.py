@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changelake.functions.documents import distinct_leaves
-from changelake.queries import stream
+from changelake.queries import lake, stream
 from tests.records import change, route_table, stream_table
 
 
@@ -57,3 +57,11 @@ def test_null_columns_come_from_one_survey(spark, folder, capsys):
     report = stream.drop_all_null_columns(spark, folder)
     assert in_one_survey(report, capsys)
     assert [tuple(r) for r in report.collect()] == [("raw_a", "dynamodb_new_image_gone_null")]
+
+
+def test_table_schemas_come_from_one_survey(spark, folder, capsys):
+    report = lake.lake_table_schemas(spark, folder)
+    assert in_one_survey(report, capsys)
+    types = {(r.target_table, r.column_name): r.data_type for r in report.collect()}
+    assert types["raw_a", "dynamodb_new_image_foo_bar_s"] == "int" and types["raw_b", "timestamp_extracted"] == "timestamp"
+    assert ("raw_a", "dynamodb_new_image_gone_null") not in types and ("raw_b", "date") in types
