@@ -43,7 +43,8 @@ def land_with_state(changes: DataFrame, types: dict[str, dict[str, str]], root:
     state = F.struct(
         route_key("payload", F.col("key_attribute"), F.col("key_location")).alias("item_key"), version.alias("version"),
         (~has_new_image()).alias("is_tombstone"), "arrival_ts", "sequence_number", "shard_id", "event_id")
-    flat = landing.flatten_records(changes).select("target_table", "arrival_ts", "leaves", state.alias(STATE_COLUMN))
+    flat = landing.flatten_records(landing.table_by_table(changes)).select(
+        "target_table", "arrival_ts", "leaves", state.alias(STATE_COLUMN))
     flat = flat.persist()
     try:
         write_tables(flat, types, root, "append", ["date"], keep=[STATE_COLUMN])
