@@ -1,12 +1,14 @@
-"""Landing of many small days."""
+"""Landing of many small days, and of routes from large inputs."""
 
 from itertools import groupby
 
 from pyspark.sql import functions as F
 
 from changelake.plans.landing import table_by_table
+from changelake.queries.lake import _route_records
 from changelake.session import lake_session
 from changelake.sinks.lake import write_table
+from tests.records import change, stream_table
 
 
 def test_small_days_are_written_by_several_tasks(spark, tmp_path):
@@ -22,3 +24,12 @@ def test_small_days_are_written_by_several_tasks(spark, tmp_path):
 def test_records_of_one_table_lie_side_by_side(spark):
     rows = spark.range(100).coalesce(1).select((F.col("id") % 3).cast("string").alias("target_table"))
     assert len(list(groupby(r.target_table for r in table_by_table(rows).collect()))) == 3
+
+
+def test_a_route_is_dealt_out_from_large_inputs_too(spark, tmp_path):
+    stream = stream_table(spark, [change(f"e{n}", "a", "k", {}) for n in range(50)])
+    stream.repartition(4).write.parquet(str(tmp_path / "stream_records.parquet"))
+    splits = spark.read.parquet(str(tmp_path / "stream_records.parquet")).rdd.getNumPartitions()
+    assert splits >= spark.sparkContext.defaultParallelism
+    records = _route_records(spark, str(tmp_path), "a")
+    assert records.rdd.getNumPartitions() > splits and records.count() == 50
